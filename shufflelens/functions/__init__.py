@@ -1,6 +1,6 @@
 """Column expressions for log text: all JVM-side, no Python per row."""
 
-from shufflelens.functions.text import INTEGER_TEXT, strip_controls, to_long, mask_digits
+from shufflelens.functions.text import INTEGER_TEXT, epoch_ms, mask_digits, strip_controls, to_long
 from shufflelens.functions.machines import normalize_machine
 from shufflelens.functions.log4j import LOG4J_PATTERN, log4j_fields, parse_time_ms, thread_parts
 from shufflelens.functions.fetch import (
@@ -13,6 +13,7 @@ from shufflelens.functions.fetch import (
 
 __all__ = [
     "INTEGER_TEXT",
+    "epoch_ms",
     "strip_controls",
     "to_long",
     "mask_digits",

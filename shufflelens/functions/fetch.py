@@ -19,30 +19,50 @@ _FREED_PATTERN = r"^([^ :]+):[^ ]* freed by .* in ([^ ]+)"
 # host is kept whole.
 _URL_HOST_PATTERN = r"^[A-Za-z0-9+.\-]+://(?:[^/?#@]*@)?(\[[^\]]*\]|[^:/?#]*)"
 
+# The last space-separated token starting with 'url=': a greedy prefix
+# ending in a space backs off to the last such token (or the first token).
+_LAST_URL_PATTERN = r"^(?:[\s\S]* )?url=([^ ]*)"
+
 _ATTEMPT_PATTERN = r"Completed fetch for attempt: ([^ ]*)"
 
 
-def fetch_metrics(message: Column) -> Column:
-    """A struct ``compressed_size, end_time, time_taken, rate`` from a completion message.
+# A comma-separated piece that, trimmed, is KEY=VALUE for one of the keys
+# (any case), with exactly one '=' and a value that is not blank.
+_WS = r"\x00-\x20"
+_METRIC_PATTERN = (rf"(?:^|,)[{_WS}]*((?i:{'|'.join(FETCH_METRIC_KEYS)}))"
+                   rf"=([^,=]*[^,={_WS}][^,=]*)(?=,|\z)")
+
+
+def fetch_metric_text(message: Column) -> Column:
+    """A struct of the four metric values as logged text (trimmed), null where absent.
 
     The message splits on ','; a trimmed piece with exactly one '=' whose left
     side is a key (any case) binds the trimmed right side to it. Empty values
     are absent and the first piece per key wins, so missing, reordered or
-    repeated keys never shift values into another column.
+    repeated keys never shift values into another column. Two regex passes
+    collect all key and value pieces; the rest is array lookups.
     """
-    pieces = F.transform(F.split(message, ",", -1), lambda p: F.split(strip_controls(p), "=", -1))
-    valid = F.filter(pieces, lambda kv: (F.size(kv) == 2) & (strip_controls(kv[1]) != ""))
+    keys = F.split(F.lower(F.array_join(F.regexp_extract_all(message, F.lit(_METRIC_PATTERN), 1), ",")), ",", -1)
+    values = F.regexp_extract_all(message, F.lit(_METRIC_PATTERN), 2)
 
     def value(key: str) -> Column:
-        hits = F.filter(valid, lambda kv: F.lower(kv[0]) == key.lower())
-        return strip_controls(F.get(hits, 0)[1])
+        return strip_controls(F.get(values, F.array_position(keys, key.lower()).cast("int") - 1))
 
-    return F.struct(
-        to_long(value("CompressedSize")).alias("compressed_size"),
-        to_long(value("EndTime")).alias("end_time"),
-        to_long(value("TimeTaken")).alias("time_taken"),
-        value("Rate").alias("rate"),
-    )
+    return F.struct(*[value(k).alias(n) for k, n in zip(
+        FETCH_METRIC_KEYS, ("compressed_size", "end_time", "time_taken", "rate"))])
+
+
+def typed_metrics(text: Column) -> Column:
+    """Metric text (from :func:`fetch_metric_text`) typed: three integers and the rate as logged."""
+    return F.struct(to_long(text["compressed_size"]).alias("compressed_size"),
+                    to_long(text["end_time"]).alias("end_time"),
+                    to_long(text["time_taken"]).alias("time_taken"),
+                    text["rate"].alias("rate"))
+
+
+def fetch_metrics(message: Column) -> Column:
+    """A struct ``compressed_size, end_time, time_taken, rate`` from a completion message."""
+    return typed_metrics(fetch_metric_text(message))
 
 
 def url_host(url: Column) -> Column:
@@ -56,8 +76,7 @@ def fetch_url(message: Column) -> Column:
     The last space-separated token starting with ``url=`` gives the URL (kept
     whole, commas and inner ``url=`` included); ``dest`` is its host.
     """
-    tokens = F.filter(F.split(message, " ", -1), lambda t: t.startswith("url="))
-    url = F.substring(F.get(tokens, F.size(tokens) - 1), 5, 1 << 30)
+    url = F.when(message.rlike(_LAST_URL_PATTERN), F.regexp_extract(message, _LAST_URL_PATTERN, 1))
     return F.struct(url_host(url).alias("dest"), url.alias("url"))
 
 

@@ -28,25 +28,36 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS VV"
 _THREAD_PATTERN = r"(?s)\[(.*)\](.*)"
 
 
+def log4j_packed(stripped: Column) -> Column:
+    """The stripped line rewritten to its five groups behind a U+0002 flag (unchanged if no match)."""
+    return F.regexp_replace(stripped, _SEARCH, _PACKED)
+
+
+def log4j_parts(stripped: Column, packed: Column | None = None) -> Column:
+    """The five raw groups of the grammar as an array, or null; ``stripped`` is the stripped line.
+
+    Pass ``packed`` as a column already holding :func:`log4j_packed` of the
+    line, so the search runs once per row.
+    """
+    if packed is None:
+        packed = log4j_packed(stripped)
+    fast = F.when(packed.startswith("\u0002"), F.split(F.substring(packed, 2, 1 << 30), "\u0001", 5))
+    slow = F.when(stripped.rlike(LOG4J_PATTERN),
+                  F.array(*[F.regexp_extract(stripped, LOG4J_PATTERN, i + 1) for i in range(5)]))
+    return F.when(F.instr(stripped, "\u0001") > 0, slow).otherwise(fast)
+
+
 def log4j_fields(line: Column) -> Column:
     """A struct ``time, level, thread, logger, message`` (each trimmed), or null.
 
     Null, empty and non-matching lines (stack traces, plain stderr, padded
-    levels, empty messages) give null.
+    levels, empty messages) give null. For whole tables prefer
+    :func:`shufflelens.operators.records.with_records`, which evaluates the
+    search once per row.
     """
-    stripped = strip_controls(line)
-    packed = F.regexp_replace(stripped, _SEARCH, _PACKED)
-    parts = F.split(F.substring(packed, 2, 1 << 30), "\u0001", 5)
-    fast = F.struct(*[strip_controls(F.get(parts, i)).alias(n) for i, n in enumerate(LOG4J_FIELDS)])
-    slow = F.struct(*[
-        strip_controls(F.regexp_extract(stripped, LOG4J_PATTERN, i + 1)).alias(n)
-        for i, n in enumerate(LOG4J_FIELDS)
-    ])
-    has_soh = F.instr(stripped, "\u0001") > 0
-    return (
-        F.when(has_soh & stripped.rlike(LOG4J_PATTERN), slow)
-        .when(~has_soh & packed.startswith("\u0002"), fast)
-    )
+    parts = log4j_parts(strip_controls(line))
+    return F.when(parts.isNotNull(), F.struct(
+        *[strip_controls(F.get(parts, i)).alias(n) for i, n in enumerate(LOG4J_FIELDS)]))
 
 
 def parse_time_ms(time_text: Column, tz: str = "UTC") -> Column:

@@ -26,3 +26,9 @@ def to_long(c: Column) -> Column:
 def mask_digits(c: Column) -> Column:
     """Replace every maximal run of ASCII digits by '#'."""
     return F.regexp_replace(c, "[0-9]+", "#")
+
+
+def epoch_ms(c: Column) -> Column:
+    """Milliseconds since 1970-01-01 of a wall-clock (zone-less) UTC timestamp, session zone ignored."""
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            c.cast("timestamp_ntz"))

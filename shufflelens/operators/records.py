@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shufflelens.functions import log4j_fields, normalize_machine, parse_time_ms, thread_parts
+from shufflelens.functions import normalize_machine, parse_time_ms, strip_controls, thread_parts
+from shufflelens.functions.log4j import log4j_packed, log4j_parts
 
 RECORD_FIELDS = ["ts_ms", "level", "thread", "logger", "message", "vertex", "thread_id"]
 
@@ -17,21 +18,25 @@ def with_records(lines: DataFrame, tz: str = "UTC", line_col: str = "line",
     Adds ``ts_ms, level, thread, logger, message, vertex, thread_id``, all null
     for lines that do not parse. Row count and other columns are unchanged.
     """
-    parsed = F.col("_rec")
-    threads = thread_parts(parsed["thread"])
+    # Staged columns: the stripped line, then the grammar's groups, then the
+    # fields, so no expensive step is repeated per field.
+    parts = F.col("_parts")
     out = (
-        lines.withColumn("_rec", log4j_fields(F.col(line_col)))
+        lines.withColumn("_stripped", strip_controls(F.col(line_col)))
+        .withColumn("_packed", log4j_packed(F.col("_stripped")))
+        .withColumn("_parts", log4j_parts(F.col("_stripped"), F.col("_packed")))
         .withColumn(machine_col, normalize_machine(F.col(machine_col)))
-        .withColumn("ts_ms", parse_time_ms(parsed["time"], tz))
-        .withColumn("level", parsed["level"])
-        .withColumn("thread", parsed["thread"])
-        .withColumn("logger", parsed["logger"])
-        .withColumn("message", parsed["message"])
-        .withColumn("_thr", threads)
+        .withColumn("_time", strip_controls(F.get(parts, 0)))
+        .withColumn("level", strip_controls(F.get(parts, 1)))
+        .withColumn("thread", strip_controls(F.get(parts, 2)))
+        .withColumn("logger", strip_controls(F.get(parts, 3)))
+        .withColumn("message", strip_controls(F.get(parts, 4)))
+        .withColumn("ts_ms", parse_time_ms(F.col("_time"), tz))
+        .withColumn("_thr", thread_parts(F.col("thread")))
         .withColumn("vertex", F.col("_thr.vertex"))
         .withColumn("thread_id", F.col("_thr.thread_id"))
     )
-    return out.drop("_rec", "_thr")
+    return out.drop("_stripped", "_packed", "_parts", "_time", "_thr")
 
 
 def parse_log_records(lines: DataFrame, tz: str = "UTC") -> DataFrame:

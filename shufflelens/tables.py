@@ -29,5 +29,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; parsing
+    log text there would run on one core. When the scan plans fewer
+    partitions than the default parallelism, rows are hash-partitioned on
+    ``columns`` first (filters and column pruning still apply before the
+    shuffle). A large table already scans as many splits and is left as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *columns)
+    return df
+
+
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines")
+    """The log line table, spread over the cores when its file has too few splits."""
+    return spread_small_input(read_table(spark, tables_dir, "log_lines"),
+                              ["application", "container", "log_file", "line_no"])
