@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,23 @@ from pyspark.sql import functions as F
 PAIRS_PER_BLOCK = 4096
 
 
+def _weigh(batches):
+    """Per (node, block) row: weighted sums over the block's positions, vectorized with numpy."""
+    for pdf in batches:
+        out = {k: [] for k in ("ws", "wc", "es", "ec")}
+        for x, y, pxs, pys, ss, cs in zip(pdf["x"], pdf["y"], pdf["pxs"], pdf["pys"], pdf["ss"], pdf["cs"]):
+            px, py = np.asarray(pxs, dtype=float), np.asarray(pys, dtype=float)
+            sv, cv = np.asarray(ss, dtype=float), np.asarray(cs, dtype=float)
+            d2 = (px - x) ** 2 + (py - y) ** 2
+            on = d2 == 0
+            w = np.where(on, 0.0, 1.0 / np.where(on, 1.0, d2))
+            out["ws"].append(float(w @ sv))
+            out["wc"].append(float(w @ cv))
+            out["es"].append(float(sv[on].sum()))
+            out["ec"].append(float(cv[on].sum()))
+        yield pd.DataFrame({"i": pdf["i"], "j": pdf["j"], "x": pdf["x"], "y": pdf["y"], **out})
+
+
 def shuffle_surface(points: DataFrame, rows: int = 50, cols: int = 50, x: str = "src_id",
                     y: str = "dest_id", t: str = "time_ms") -> DataFrame:
     """Grid ``(x, y, t)`` points onto ``rows`` x ``cols`` nodes by inverse-distance weighting.
@@ -26,41 +45,33 @@ def shuffle_surface(points: DataFrame, rows: int = 50, cols: int = 50, x: str =
            .groupBy(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"))
            .agg(F.sum(F.col(t).cast("double")).alias("s"), F.count(F.lit(1)).alias("c"))
            .cache())  # one row per distinct position; read by the bounds and the blocks
-    bounds = pts.agg(F.min("px").alias("x0"), F.max("px").alias("x1"),
-                     F.min("py").alias("y0"), F.max("py").alias("y1"), F.count(F.lit(1)).alias("k"))
-    n_blocks = F.greatest(F.lit(1), F.ceil(bounds.select(F.col("k") / PAIRS_PER_BLOCK).scalar())).cast("long")
-    blocks = (pts.withColumn("_b", F.pmod(F.xxhash64("px", "py"), n_blocks))
-              .groupBy("_b").agg(F.collect_list(F.struct("px", "py", "s", "c")).alias("pts")))
+    # Five numbers (the bounding box and the count of positions) steer the
+    # grid; they are read once instead of being re-derived per use.
+    b = pts.agg(F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"),
+                F.max("py").alias("y1"), F.count(F.lit(1)).alias("k")).first()
+    if not b["k"]:
+        return spark.createDataFrame([], "i int, j int, x double, y double, z double")
+    n_blocks = max(1, -(-b["k"] // PAIRS_PER_BLOCK))
+    blocks = (pts.withColumn("_b", F.pmod(F.xxhash64("px", "py"), F.lit(n_blocks)))
+              .groupBy("_b").agg(F.collect_list("px").alias("pxs"), F.collect_list("py").alias("pys"),
+                                 F.collect_list("s").alias("ss"), F.collect_list("c").alias("cs")))
 
-    def axis(lo: str, hi: str, idx: str, count: int):
-        lo_v, hi_v = bounds.select(lo).scalar(), bounds.select(hi).scalar()
+    def axis(lo: float, hi: float, idx: str, count: int):
         if count == 1:
-            return lo_v
-        return lo_v + (hi_v - lo_v) * F.col(idx) / F.lit(count - 1)
+            return F.lit(float(lo))
+        return F.lit(float(lo)) + F.lit(float(hi - lo)) * F.col(idx) / F.lit(count - 1)
 
     nodes = (spark.range(rows * cols)
              .select((F.col("id") % cols).cast("int").alias("i"), (F.col("id") / cols).cast("int").alias("j"))
-             .withColumn("x", axis("x0", "x1", "i", cols).cast("double"))
-             .withColumn("y", axis("y0", "y1", "j", rows).cast("double")))
-    nodes = nodes.filter(F.col("x").isNotNull())
+             .withColumn("x", axis(b["x0"], b["x1"], "i", cols).cast("double"))
+             .withColumn("y", axis(b["y0"], b["y1"], "j", rows).cast("double")))
     # Each node meets each block of positions once: nodes are replicated per
     # block id and equi-joined with the blocks.
-    pairs = nodes.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1))).join(blocks, "_b")
-
-    def fold(acc, p):
-        d2 = (p["px"] - F.col("x")) * (p["px"] - F.col("x")) + (p["py"] - F.col("y")) * (p["py"] - F.col("y"))
-        w = F.when(d2 > 0, 1.0 / d2).otherwise(F.lit(0.0))
-        on = d2 == 0
-        return F.struct(
-            (acc["ws"] + w * p["s"]).alias("ws"), (acc["wc"] + w * p["c"]).alias("wc"),
-            (acc["es"] + F.when(on, p["s"]).otherwise(0.0)).alias("es"),
-            (acc["ec"] + F.when(on, p["c"]).otherwise(0)).alias("ec"),
-        )
+    pairs = nodes.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))).join(blocks, "_b")
 
-    zero = F.struct(F.lit(0.0).alias("ws"), F.lit(0.0).alias("wc"), F.lit(0.0).alias("es"),
-                    F.lit(0).cast("long").alias("ec"))
-    partial = pairs.select("i", "j", "x", "y", F.aggregate("pts", zero, fold).alias("a"))
+    partial = pairs.select("i", "j", "x", "y", "pxs", "pys", "ss", "cs").mapInPandas(
+        _weigh, "i int, j int, x double, y double, ws double, wc double, es double, ec double")
     summed = partial.groupBy("i", "j", "x", "y").agg(
-        F.sum("a.ws").alias("ws"), F.sum("a.wc").alias("wc"), F.sum("a.es").alias("es"), F.sum("a.ec").alias("ec"))
+        F.sum("ws").alias("ws"), F.sum("wc").alias("wc"), F.sum("es").alias("es"), F.sum("ec").alias("ec"))
     return summed.select("i", "j", "x", "y", F.when(F.col("ec") > 0, F.col("es") / F.col("ec"))
                          .otherwise(F.col("ws") / F.col("wc")).alias("z"))
