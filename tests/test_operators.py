@@ -175,13 +175,16 @@ def test_legacy_loading_and_rejections(spark):
             ("/r/results/end_to_end_result.csv/part-0", 3, "a,1,v,t,d,5,extra\r"),
             ("/r/results/end_to_end_result.csv/part-0", 4, " a,-2,v,t,d,5"),
             ("/r/results/end_to_end_result.csv/part-0", 5, ""),
+            ("/r/results/end_to_end_result.csv/part-0", 6, "a,1,v,t,,5"),
             ("/r/other/notes.txt", 1, "x")]
     df = spark.createDataFrame(rows, "export_path string, line_no bigint, text string")
     got = {r.line_no: tuple(r)[2:] for r in load_legacy_kind(df, "end_to_end_result.csv").collect()}
     assert got == {1: ("a", 1, "v", "t", None, None), 2: ("a", 1, "v", "t", "d", None),
-                   3: ("a", 1, "v", "t", "d", 5), 4: (" a", -2, "v", "t", "d", 5)}
+                   3: ("a", 1, "v", "t", "d", 5), 4: (" a", -2, "v", "t", "d", 5),
+                   6: ("a", 1, "v", "t", None, 5)}
     reasons = {(r.export_path, r.line_no): r.reason for r in legacy_rejections(df).collect()}
-    assert reasons[("/r/results/end_to_end_result.csv/part-0", 1)] == "missing_value"
+    assert reasons[("/r/results/end_to_end_result.csv/part-0", 1)] == "field_count"
+    assert reasons[("/r/results/end_to_end_result.csv/part-0", 6)] == "missing_value"
     assert reasons[("/r/results/end_to_end_result.csv/part-0", 2)] == "bad_number"
     assert reasons[("/r/results/end_to_end_result.csv/part-0", 3)] == "field_count"
     assert reasons[("/r/results/end_to_end_result.csv/part-0", 4)] is None
