@@ -167,3 +167,80 @@ def approx_distinct_fetcher_threads_job(spark: SparkSession, tables_dir: str, rs
         "application",
         F.when(F.col("t_est") < 1000, F.col("t_exact")).otherwise(F.col("t_est")).cast("bigint").alias("threads"),
         F.when(F.col("s_est") < 1000, F.col("s_exact")).otherwise(F.col("s_est")).cast("bigint").alias("sources"))
+
+
+PROFILE_FEATURES = ["errors_per_1000", "warns_per_1000", "src_transfers", "src_mean_log_ms",
+                    "dest_transfers", "dest_mean_log_ms", "failures_per_1000"]
+
+
+def host_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per inventory host (or unresolved name) with its shuffle and error profile.
+
+    Names are resolved through the inventory, so the short, qualified and IP
+    forms of one host are one profile. Shuffle times enter as mean log
+    times, so a few huge transfers do not dominate.
+    """
+    from shufflelens.plans.health import distinct_records
+    hosts = read_table(spark, tables_dir, "cluster_hosts")
+
+    def resolved(df: DataFrame, col: str) -> DataFrame:
+        names = resolve_hosts(df.select(F.col(col).alias("name")).distinct(), hosts).select(
+            "name", F.coalesce("host", "name").alias("_host"), "rack")
+        return df.join(bounded_broadcast(names), df[col] == names["name"], "left").drop("name")
+
+    rec = distinct_records(spark, tables_dir)
+    logs = rec.groupBy("machine").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("level") == "ERROR", 1)).alias("errors"),
+        F.count(F.when(F.col("level") == "WARN", 1)).alias("warns"),
+        F.count(F.when((F.col("level") == "WARN") & F.col("message").startswith("Failed to connect to "), 1))
+        .alias("failures"))
+    logs = resolved(logs, "machine").groupBy("_host").agg(
+        F.first("rack", ignorenulls=True).alias("rack"), F.sum("lines").alias("lines"),
+        F.sum("errors").alias("errors"), F.sum("warns").alias("warns"), F.sum("failures").alias("failures"))
+    links = _links(spark, tables_dir).filter(F.col("time_ms") > 0).select(
+        "src", "dest", F.log(F.col("time_ms").cast("double")).alias("ly"))
+    as_src = resolved(links, "src").groupBy("_host").agg(
+        F.count(F.lit(1)).alias("src_transfers"), F.avg("ly").alias("src_mean_log_ms"))
+    as_dest = resolved(links, "dest").groupBy("_host").agg(
+        F.count(F.lit(1)).alias("dest_transfers"), F.avg("ly").alias("dest_mean_log_ms"))
+    prof = logs.join(as_src, "_host", "full").join(as_dest, "_host", "full")
+    per_k = lambda c: F.coalesce(F.lit(1000.0) * F.col(c) / F.col("lines"), F.lit(0.0))
+    return prof.select(
+        F.col("_host").alias("host"), "rack", F.coalesce("lines", F.lit(0)).alias("lines"),
+        per_k("errors").alias("errors_per_1000"), per_k("warns").alias("warns_per_1000"),
+        F.coalesce("src_transfers", F.lit(0)).cast("double").alias("src_transfers"),
+        "src_mean_log_ms",
+        F.coalesce("dest_transfers", F.lit(0)).cast("double").alias("dest_transfers"),
+        "dest_mean_log_ms", per_k("failures").alias("failures_per_1000"))
+
+
+def host_profile_clusters_job(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Group hosts with similar shuffle and error profiles by k-means on standardized features.
+
+    Missing means (a host never fetched or never served) are filled with the
+    mean over hosts before scaling. Each row carries its cluster and its
+    distance to the cluster centre in standard units; far-off members of a
+    cluster and small clusters point at misbehaving machines.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    prof = host_profiles(spark, tables_dir).cache()
+    filled = [f"{c}_f" for c in PROFILE_FEATURES]
+    pipeline = Pipeline(stages=[
+        Imputer(inputCols=PROFILE_FEATURES, outputCols=filled, strategy="mean"),
+        VectorAssembler(inputCols=filled, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
+    ])
+    model = pipeline.fit(prof)
+    centers = model.stages[-1].clusterCenters()
+    out = model.transform(prof)
+    center_cols = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    feats = vector_to_array("features")
+    dist = F.sqrt(F.aggregate(F.zip_with(feats, F.element_at(center_cols, F.col("cluster") + 1),
+                                         lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
+    return out.select("host", "rack", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"),
+                      "lines", *PROFILE_FEATURES)
