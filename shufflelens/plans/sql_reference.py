@@ -133,7 +133,7 @@ SELECT export_path, line_no, nullif(f[1], '') AS src,
   CASE WHEN regexp_full_match(f[6], '-?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS time_ms
 FROM rows"""
 
-REFERENCE_SQL = {
+_REFERENCE_SQL_BASE = {
     "parse_log_records": PARSE_LOG_RECORDS_SQL,
     "extract_end_to_end_timings": EXTRACT_END_TO_END_TIMINGS_SQL,
     "extract_fetch_requests": EXTRACT_FETCH_REQUESTS_SQL,
@@ -147,3 +147,277 @@ REFERENCE_SQL = {
     "containers_without_logs": CONTAINERS_WITHOUT_LOGS_SQL,
     "load_legacy_end_to_end": LOAD_LEGACY_END_TO_END_SQL,
 }
+
+# ---------------------------------------------------------------------------
+# Statements over distinct rows of the log table.
+
+_DISTINCT = "lines AS (SELECT DISTINCT * FROM log_lines)"
+
+DEDUPE_LOG_LINES_SQL = "SELECT DISTINCT * FROM log_lines"
+
+DISCOVER_MACHINES_SQL = """
+SELECT DISTINCT regexp_replace(machine, '_[^_]*$', '') AS machine FROM log_lines WHERE machine IS NOT NULL"""
+
+APPLICATION_LOG_SUMMARY_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE}
+SELECT application, count(*) AS lines, count(level) AS parsed_lines,
+  count(*) FILTER (WHERE level = 'ERROR') AS error_lines, count(*) FILTER (WHERE level = 'WARN') AS warn_lines,
+  count(DISTINCT norm_machine) AS machines, count(DISTINCT container) AS containers,
+  min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, max(received_at) AS last_received_at
+FROM records GROUP BY application"""
+
+CONTAINER_LIFECYCLE_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE},
+s AS (SELECT container, count(*) AS n, count(*) FILTER (WHERE level = 'ERROR') AS e, min(ts_ms) AS f,
+             max(ts_ms) AS l FROM records WHERE container IS NOT NULL GROUP BY container)
+SELECT c.container_id, c.application, c.node_id, c.exit_status,
+  epoch_ms(c.finished_at) - epoch_ms(c.allocated_at) AS alive_ms, coalesce(s.n, 0) AS lines,
+  coalesce(s.e, 0) AS error_lines, s.f AS first_log_ms, s.l AS last_log_ms
+FROM containers c LEFT JOIN s ON s.container = c.container_id"""
+
+LOGS_WITHOUT_CONTAINER_RECORD_SQL = """
+SELECT application, container, min(regexp_replace(machine, '_[^_]*$', '')) AS machine, count(*) AS lines
+FROM (SELECT DISTINCT * FROM log_lines)
+WHERE container IS NOT NULL AND container NOT IN (SELECT container_id FROM containers)
+GROUP BY application, container"""
+
+_CID = "^container_([0-9]+)_([0-9]+)_([0-9]+)_([0-9]+)$"
+
+AM_RESTARTS_SQL = f"""
+WITH ids AS (SELECT container_id AS id FROM containers UNION SELECT container FROM log_lines
+             WHERE container IS NOT NULL),
+m AS (SELECT id, 'application_' || regexp_extract(id, '{_CID}', 1) || '_' || regexp_extract(id, '{_CID}', 2) AS app,
+             CAST(regexp_extract(id, '{_CID}', 3) AS HUGEINT) AS att
+      FROM ids WHERE regexp_full_match(id, '{_CID}') AND regexp_extract(id, '{_CID}', 4) = '000001')
+SELECT app AS application, CAST(count(DISTINCT att) AS INTEGER) AS am_attempts,
+       (list(id ORDER BY att DESC, id DESC))[1] AS last_am_container
+FROM m GROUP BY app HAVING count(DISTINCT att) >= 2"""
+
+FIRST_ERROR_PER_CONTAINER_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE},
+e AS (SELECT *, row_number() OVER (PARTITION BY application, container ORDER BY ts_ms, log_file, line_no) AS r
+      FROM records WHERE level = 'ERROR' AND container IS NOT NULL AND ts_ms IS NOT NULL)
+SELECT application, container, norm_machine AS machine, log_file, line_no, ts_ms, logger, message FROM e WHERE r = 1"""
+
+
+def _resolve_cte(names: str) -> str:
+    """Best inventory row per name of relation ``names(name)``: host, then fqdn, then ip; latest added."""
+    return f"""
+_cand AS (
+  SELECT n.name, h.host_id, trim(h.host, {_WS}) AS host, h.rack, 1 AS pref, h.added_at FROM {names} n
+    JOIN cluster_hosts h ON trim(h.host, {_WS}) = n.name
+  UNION ALL SELECT n.name, h.host_id, trim(h.host, {_WS}), h.rack, 2, h.added_at FROM {names} n
+    JOIN cluster_hosts h ON lower(h.fqdn) = lower(n.name)
+  UNION ALL SELECT n.name, h.host_id, trim(h.host, {_WS}), h.rack, 3, h.added_at FROM {names} n
+    JOIN cluster_hosts h ON h.ip = n.name),
+resolved AS (
+  SELECT name, (list(host ORDER BY pref, added_at DESC, host_id DESC))[1] AS host,
+    (list(host_id ORDER BY pref, added_at DESC, host_id DESC))[1] AS host_id,
+    (list(rack ORDER BY pref, added_at DESC, host_id DESC))[1] AS rack,
+    (list(pref ORDER BY pref, added_at DESC, host_id DESC))[1] AS pref
+  FROM _cand GROUP BY name),
+racks AS (
+  SELECT n.name, CASE WHEN r.name IS NULL THEN 'unresolved' WHEN r.rack IS NULL THEN 'unknown' ELSE r.rack END
+    AS rack FROM {names} n LEFT JOIN resolved r ON r.name = n.name)"""
+
+
+MACHINE_ERROR_RATES_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE},
+m AS (SELECT norm_machine AS machine, count(*) AS lines, count(*) FILTER (WHERE level = 'ERROR') AS error_lines
+      FROM records GROUP BY 1),
+names AS (SELECT machine AS name FROM m), {_resolve_cte("names")}
+SELECT m.machine, racks.rack, lines, error_lines, 1000.0 * error_lines / lines AS errors_per_1000
+FROM m JOIN racks ON racks.name = m.machine"""
+
+_LAGS = f"""
+WITH {_DISTINCT}, {RECORDS_CTE},
+l AS (SELECT application, container, norm_machine AS machine, epoch_ms(received_at) - ts_ms AS lag FROM records
+      WHERE ts_ms IS NOT NULL)"""
+
+INGEST_LAG_REPORT_SQL = _LAGS + """,
+r AS (SELECT machine, lag, row_number() OVER (PARTITION BY machine ORDER BY lag) AS rn,
+             count(*) OVER (PARTITION BY machine) AS n FROM l)
+SELECT machine, max(n) AS lines, max(lag) FILTER (WHERE rn = greatest(1, (n * 50 + 99) // 100)) AS p50_lag_ms,
+  max(lag) FILTER (WHERE rn = greatest(1, (n * 99 + 99) // 100)) AS p99_lag_ms, max(lag) AS max_lag_ms,
+  count(*) FILTER (WHERE lag > 3600000) AS late_lines
+FROM r GROUP BY machine"""
+
+LATE_CONTAINERS_SQL = _LAGS + """
+SELECT application, container, count(*) FILTER (WHERE lag > 3600000) AS late_lines, count(*) AS lines,
+  max(lag) AS max_lag_ms
+FROM l WHERE container IS NOT NULL GROUP BY application, container HAVING count(*) FILTER (WHERE lag > 3600000) > 0"""
+
+FETCH_FAILURES_BY_LINK_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE}
+SELECT application, norm_machine AS src, regexp_extract(message, '^Failed to connect to ([^:, ]*)', 1) AS dest,
+  count(*) AS failures, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM records WHERE level = 'WARN' AND starts_with(message, 'Failed to connect to ') GROUP BY ALL"""
+
+LOG_MESSAGE_TEMPLATES_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE}
+SELECT logger, level, regexp_replace(message, '[0-9]+', '#', 'g') AS template, count(*) AS lines,
+  count(DISTINCT application) AS applications, min(message) AS example
+FROM records WHERE level IS NOT NULL GROUP BY ALL"""
+
+TAIL_CONTAINER_LOGS_SQL = """
+WITH d AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE container IS NOT NULL),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY application, container, log_file ORDER BY line_no DESC) AS dr FROM d)
+SELECT application, container, log_file, line_no, line FROM r WHERE dr <= 20"""
+
+GREP_WITH_CONTEXT_SQL = """
+WITH d AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE container IS NOT NULL),
+m AS (SELECT DISTINCT application, container, log_file, line_no FROM d WHERE regexp_matches(line, 'ERROR|Exception'))
+SELECT d.application, d.container, d.log_file, d.line_no, d.line,
+  coalesce(regexp_matches(d.line, 'ERROR|Exception'), false) AS is_match
+FROM d WHERE EXISTS (SELECT 1 FROM m WHERE m.application = d.application AND m.container = d.container
+  AND m.log_file = d.log_file AND d.line_no BETWEEN m.line_no - 2 AND m.line_no + 2)"""
+
+EXCEPTION_EVENTS_SQL = f"""
+WITH lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE container IS NOT NULL), {RECORDS_CTE},
+t AS (SELECT *, (level IS NULL AND s IS NOT NULL AND s <> '' AND NOT regexp_matches(s, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+        AS cont, coalesce(level IN ('WARN', 'ERROR'), false) AS head,
+        row_number() OVER (PARTITION BY application, container, log_file ORDER BY line_no, line, received_at) AS rn
+      FROM records),
+a AS (SELECT *, max(CASE WHEN NOT cont THEN rn END) OVER (PARTITION BY application, container, log_file ORDER BY rn
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS anchor FROM t),
+c AS (SELECT a.application, a.container, a.log_file, a.anchor, a.rn, a.s FROM a
+      JOIN t h ON h.application = a.application AND h.container = a.container AND h.log_file = a.log_file
+       AND h.rn = a.anchor AND h.head WHERE a.cont),
+agg AS (SELECT application, container, log_file, anchor, split_part(arg_min(s, rn), ':', 1) AS exception,
+          CAST(count(*) FILTER (WHERE starts_with(s, 'at ')) AS INTEGER) AS frames,
+          CAST(count(*) AS INTEGER) AS lines FROM c GROUP BY ALL)
+SELECT t.application, t.container, t.norm_machine AS machine, t.log_file, t.line_no, t.ts_ms, t.level, t.logger,
+  t.message, agg.exception, agg.frames, agg.lines
+FROM t JOIN agg ON agg.application = t.application AND agg.container = t.container AND agg.log_file = t.log_file
+ AND agg.anchor = t.rn"""
+
+# ---------------------------------------------------------------------------
+# Per-fetch statements: completions and requests of a relation ``lines``.
+
+_FETCH_CTES = f"""
+{RECORDS_CTE},
+completions AS (
+  SELECT application, container, norm_machine AS src, ts_ms, vertex, thread_id, message,
+    {_int(_metric('CompressedSize'))} AS compressed_size, {_int(_metric('EndTime'))} AS end_time,
+    {_int(_metric('TimeTaken'))} AS time_taken, {_metric('Rate')} AS rate
+  FROM records WHERE contains(line, 'Completed') AND (contains(line, 'CompressedSize') OR contains(line, 'EndTime')
+    OR contains(line, 'TimeTaken') OR contains(line, 'Rate'))),
+requests AS (
+  SELECT application, container, norm_machine AS src, ts_ms, vertex, thread_id,
+    CASE WHEN regexp_matches(message, '{_LAST_URL}') THEN regexp_extract(message, '{_LAST_URL}', 1) END AS url
+  FROM records WHERE contains(line, 'for url')),
+requests2 AS (SELECT *, CASE WHEN regexp_matches(url, '{_HOST}') THEN regexp_extract(url, '{_HOST}', 1) END AS dest
+  FROM requests),
+req_latest AS (
+  SELECT application, container, src, vertex, thread_id, ts_ms, max(dest) AS dest FROM requests2
+  WHERE application IS NOT NULL AND container IS NOT NULL AND src IS NOT NULL AND vertex IS NOT NULL
+    AND thread_id IS NOT NULL AND ts_ms IS NOT NULL AND dest IS NOT NULL GROUP BY ALL),
+attributed AS (
+  SELECT c.*, r.dest, r.ts_ms AS request_ts_ms FROM completions c ASOF LEFT JOIN req_latest r
+    ON c.application = r.application AND c.container = r.container AND c.src = r.src AND c.vertex = r.vertex
+   AND c.thread_id = r.thread_id AND c.ts_ms >= r.ts_ms)"""
+
+_FETCH_LINES = """lines AS (SELECT * FROM log_lines WHERE contains(line, 'for url') OR contains(line, 'Completed'))"""
+_FETCH_DISTINCT = ("lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) "
+                   "WHERE contains(line, 'for url') OR contains(line, 'Completed'))")
+
+ATTEMPT_TIMINGS_SQL = f"""
+WITH {_FETCH_LINES}, {_FETCH_CTES}
+SELECT application, container, ts_ms, vertex, thread_id, src, dest, time_taken, rate, compressed_size FROM attributed"""
+
+ATTEMPT_PAIRS_SQL = f"""
+WITH {_FETCH_LINES}, {_FETCH_CTES}
+SELECT c.ts_ms, c.vertex, c.thread_id, c.src, r.dest, c.time_taken, c.rate, c.compressed_size
+FROM completions c JOIN requests2 r ON c.vertex = r.vertex AND c.thread_id = r.thread_id AND c.src = r.src"""
+
+FETCH_WAIT_TIMES_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES}
+SELECT application, container, src, dest, vertex, thread_id, ts_ms, request_ts_ms, ts_ms - request_ts_ms AS wait_ms,
+  time_taken FROM attributed WHERE dest IS NOT NULL"""
+
+FETCH_THROUGHPUT_BY_LINK_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES}
+SELECT src, dest, count(*) AS fetches, sum(compressed_size) AS bytes, sum(time_taken) AS busy_ms,
+  (sum(compressed_size) / 1048576.0) / (sum(time_taken) / 1000.0) AS mb_per_s
+FROM attributed WHERE dest IS NOT NULL AND compressed_size IS NOT NULL AND time_taken > 0 GROUP BY src, dest"""
+
+FETCH_TIME_MODEL_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES},
+p AS (SELECT dest, compressed_size / 1048576.0 AS x, CAST(time_taken AS DOUBLE) AS y FROM attributed
+      WHERE dest IS NOT NULL AND compressed_size IS NOT NULL AND time_taken > 0),
+g AS (SELECT dest, count(*) AS n, avg(y) AS my, min(x) = max(x) AS xc, min(y) = max(y) AS yc,
+        regr_slope(y, x) AS b, regr_intercept(y, x) AS a, regr_r2(y, x) AS r2 FROM p GROUP BY dest)
+SELECT dest, n AS rows, CASE WHEN n < 2 OR xc THEN my ELSE a END AS intercept_ms,
+  CASE WHEN n < 2 OR xc THEN NULL ELSE b END AS ms_per_mb,
+  CASE WHEN n < 2 OR xc OR yc THEN NULL ELSE r2 END AS r2
+FROM g"""
+
+VERTEX_SHUFFLE_SUMMARY_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES}
+SELECT application, vertex, count(*) AS fetches, coalesce(sum(compressed_size), 0) AS bytes,
+  coalesce(sum(time_taken), 0) AS busy_ms, max(time_taken) AS max_time_taken, count(DISTINCT dest) AS sources,
+  count(DISTINCT src) AS readers
+FROM attributed WHERE vertex IS NOT NULL GROUP BY application, vertex"""
+
+FETCH_SIZE_HISTOGRAM_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES}
+SELECT application, CAST(CASE WHEN compressed_size = 0 THEN 0 ELSE length(bin(compressed_size)) END AS INTEGER)
+  AS bucket, count(*) AS fetches, sum(compressed_size) AS bytes
+FROM completions WHERE compressed_size >= 0 GROUP BY ALL"""
+
+REQUESTED_MAP_ATTEMPTS_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES},
+m AS (SELECT *, list_filter(string_split(regexp_extract(url, '[?&]map=([^&]*)', 1), ','), lambda p: p <> '') AS l
+      FROM requests2 WHERE url IS NOT NULL AND regexp_matches(url, '[?&]map='))
+SELECT application, container, src, ts_ms, vertex, thread_id, dest, unnest(l) AS attempt,
+  CAST(generate_subscripts(l, 1) AS INTEGER) AS position FROM m"""
+
+_ATTEMPT = "CASE WHEN contains(message, 'Completed fetch for attempt: ') THEN " \
+           "regexp_extract(message, 'Completed fetch for attempt: ([^ ]*)', 1) END"
+
+UNFULFILLED_FETCH_REQUESTS_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES},
+m AS (SELECT *, list_filter(string_split(regexp_extract(url, '[?&]map=([^&]*)', 1), ','), lambda p: p <> '') AS l
+      FROM requests2 WHERE url IS NOT NULL AND regexp_matches(url, '[?&]map=') AND container IS NOT NULL),
+asked AS (SELECT application, container, ts_ms, unnest(l) AS attempt FROM m),
+done AS (SELECT DISTINCT application, container, {_ATTEMPT} AS attempt FROM completions)
+SELECT a.application, a.container, a.attempt, count(*) AS requests, min(a.ts_ms) AS first_request_ms FROM asked a
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.application = a.application AND d.container = a.container
+                  AND d.attempt = a.attempt)
+GROUP BY ALL"""
+
+REPEATED_FETCH_COMPLETIONS_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES},
+c AS (SELECT *, {_ATTEMPT} AS attempt FROM completions WHERE container IS NOT NULL)
+SELECT application, container, attempt, count(*) AS completions, coalesce(sum(compressed_size), 0) AS bytes
+FROM c WHERE attempt IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+
+
+REFERENCE_SQL = {
+    **_REFERENCE_SQL_BASE,
+    "dedupe_log_lines": DEDUPE_LOG_LINES_SQL,
+    "discover_machines": DISCOVER_MACHINES_SQL,
+    "application_log_summary": APPLICATION_LOG_SUMMARY_SQL,
+    "container_lifecycle": CONTAINER_LIFECYCLE_SQL,
+    "logs_without_container_record": LOGS_WITHOUT_CONTAINER_RECORD_SQL,
+    "am_restarts": AM_RESTARTS_SQL,
+    "first_error_per_container": FIRST_ERROR_PER_CONTAINER_SQL,
+    "machine_error_rates": MACHINE_ERROR_RATES_SQL,
+    "ingest_lag_report": INGEST_LAG_REPORT_SQL,
+    "late_containers": LATE_CONTAINERS_SQL,
+    "fetch_failures_by_link": FETCH_FAILURES_BY_LINK_SQL,
+    "message_templates": LOG_MESSAGE_TEMPLATES_SQL,
+    "tail_container_logs": TAIL_CONTAINER_LOGS_SQL,
+    "grep_with_context": GREP_WITH_CONTEXT_SQL,
+    "exception_events": EXCEPTION_EVENTS_SQL,
+    "attempt_timings": ATTEMPT_TIMINGS_SQL,
+    "attempt_pairs": ATTEMPT_PAIRS_SQL,
+    "fetch_wait_times": FETCH_WAIT_TIMES_SQL,
+    "fetch_throughput_by_link": FETCH_THROUGHPUT_BY_LINK_SQL,
+    "fetch_time_model": FETCH_TIME_MODEL_SQL,
+    "vertex_shuffle_summary": VERTEX_SHUFFLE_SUMMARY_SQL,
+    "fetch_size_histogram": FETCH_SIZE_HISTOGRAM_SQL,
+    "requested_map_attempts": REQUESTED_MAP_ATTEMPTS_SQL,
+    "unfulfilled_fetch_requests": UNFULFILLED_FETCH_REQUESTS_SQL,
+    "repeated_fetch_completions": REPEATED_FETCH_COMPLETIONS_SQL,
+}
