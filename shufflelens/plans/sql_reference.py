@@ -421,3 +421,251 @@ REFERENCE_SQL = {
     "unfulfilled_fetch_requests": UNFULFILLED_FETCH_REQUESTS_SQL,
     "repeated_fetch_completions": REPEATED_FETCH_COMPLETIONS_SQL,
 }
+
+# ---------------------------------------------------------------------------
+# Links, plotting variants, legacy exports and applications.
+
+_LINKS = f"""
+WITH lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE},
+links AS (SELECT * FROM e2e WHERE src IS NOT NULL AND dest IS NOT NULL AND time_ms IS NOT NULL)"""
+
+HOST_SHUFFLE_PROFILE_SQL = _LINKS + """,
+hosts AS (SELECT src AS host FROM links UNION SELECT dest FROM links)
+SELECT h.host, (SELECT count(*) FROM links WHERE src = h.host) AS as_src_transfers,
+  (SELECT avg(time_ms) FROM links WHERE src = h.host) AS as_src_mean_ms,
+  (SELECT count(*) FROM links WHERE dest = h.host) AS as_dest_transfers,
+  (SELECT avg(time_ms) FROM links WHERE dest = h.host) AS as_dest_mean_ms
+FROM hosts h"""
+
+SHUFFLE_TIME_BY_HOUR_SQL = _LINKS + """
+SELECT application, (ts_ms // 3600000) * 3600000 AS hour_start_ms, count(*) AS transfers, avg(time_ms) AS mean_ms,
+  max(time_ms) AS max_ms FROM links WHERE ts_ms IS NOT NULL GROUP BY ALL"""
+
+TOP_SLOWEST_FETCHES_PER_APPLICATION_SQL = _LINKS + """,
+r AS (SELECT *, rank() OVER (PARTITION BY application ORDER BY time_ms DESC) AS rk FROM links)
+SELECT application, CAST(rk AS INTEGER) AS rank, src, dest, vertex, thread_id, ts_ms, time_ms FROM r WHERE rk <= 10"""
+
+LINK_ANOMALY_FLAGS_SQL = _LINKS + """,
+m AS (SELECT application, src, dest, count(*) AS transfers, avg(time_ms) AS mean_ms FROM links GROUP BY ALL),
+med AS (SELECT application, quantile_cont(mean_ms, 0.5) AS mm FROM m GROUP BY application),
+dev AS (SELECT m.*, med.mm, abs(m.mean_ms - med.mm) AS d FROM m JOIN med USING (application)),
+mad AS (SELECT application, quantile_cont(d, 0.5) AS mad FROM dev GROUP BY application)
+SELECT application, src, dest, transfers, mean_ms,
+  CASE WHEN mad <> 0 THEN (mean_ms - mm) / (1.4826 * mad) END AS z,
+  coalesce(CASE WHEN mad <> 0 THEN (mean_ms - mm) / (1.4826 * mad) END > 3.5, false) AS anomalous
+FROM dev JOIN mad USING (application)"""
+
+RACK_SHUFFLE_MATRIX_SQL = _LINKS + f""",
+names AS (SELECT src AS name FROM links UNION SELECT dest FROM links), {_resolve_cte("names")}
+SELECT s.rack AS src_rack, d.rack AS dest_rack, count(*) AS transfers, avg(time_ms) AS mean_ms, max(time_ms) AS max_ms
+FROM links JOIN racks s ON s.name = links.src JOIN racks d ON d.name = links.dest GROUP BY ALL"""
+
+RESOLVE_HOST_ALIASES_SQL = f"""
+WITH lines AS (SELECT * FROM log_lines WHERE contains(line, 'for url') OR contains(line, 'freed')), {RECORDS_CTE},
+e2e AS (SELECT CASE WHEN regexp_matches(message, '{_FREED}') THEN regexp_extract(message, '{_FREED}', 1) END AS dest
+        FROM records WHERE contains(line, 'freed')),
+req AS (SELECT CASE WHEN regexp_matches(message, '{_LAST_URL}') THEN regexp_extract(message, '{_LAST_URL}', 1) END
+          AS url FROM records WHERE contains(line, 'for url')),
+names AS (
+  SELECT dest AS name FROM e2e WHERE dest IS NOT NULL
+  UNION SELECT regexp_extract(url, '{_HOST}', 1) FROM req WHERE regexp_matches(url, '{_HOST}')
+  UNION SELECT regexp_replace(machine, '_[^_]*$', '') FROM log_lines WHERE machine IS NOT NULL),
+{_resolve_cte("names")}
+SELECT n.name, r.host, r.host_id, r.rack,
+  CASE r.pref WHEN 1 THEN 'host' WHEN 2 THEN 'fqdn' WHEN 3 THEN 'ip' END AS matched_by
+FROM names n LEFT JOIN resolved r ON r.name = n.name"""
+
+UNMAPPED_DESTINATIONS_SQL = f"""
+WITH lines AS (SELECT * FROM log_lines WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE}, {_MAPPING_CTE}
+SELECT dest, count(*) AS transfers, count(time_ms) AS timed FROM e2e
+WHERE dest IS NOT NULL AND dest NOT IN (SELECT machine FROM mapping) GROUP BY dest"""
+
+SHUFFLE_TIME_DECILES_BY_APPLICATION_SQL = f"""
+WITH lines AS (SELECT * FROM log_lines WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE},
+v AS (SELECT application, time_ms, row_number() OVER (PARTITION BY application ORDER BY time_ms) AS r,
+        count(*) OVER (PARTITION BY application) AS n FROM e2e WHERE time_ms IS NOT NULL),
+d AS (SELECT range::INTEGER AS decile FROM range(11))
+SELECT v.application, d.decile,
+  (max(CASE WHEN r = greatest(1, (n * d.decile + 9) // 10) THEN time_ms END)
+   + max(CASE WHEN r = least(n, (n * d.decile) // 10 + 1) THEN time_ms END)) / 2.0 AS value
+FROM v, d GROUP BY v.application, d.decile"""
+
+PLOT_TIMINGS_BY_APPLICATION_SQL = f"""
+WITH lines AS (SELECT * FROM log_lines WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE},
+mapping AS (SELECT application, CAST(row_number() OVER (PARTITION BY application ORDER BY machine) AS INTEGER) AS id,
+              machine FROM (SELECT DISTINCT application, regexp_replace(machine, '_[^_]*$', '') AS machine
+                            FROM log_lines WHERE machine IS NOT NULL))
+SELECT DISTINCT e2e.application, s.id AS src_id, e2e.ts_ms, e2e.vertex, e2e.thread_id, d.id AS dest_id, e2e.time_ms
+FROM e2e JOIN mapping s ON s.application = e2e.application AND e2e.src = s.machine
+JOIN mapping d ON d.application = e2e.application AND e2e.dest = d.machine"""
+
+SLOWEST_TRANSFERS_TOP_N_SQL = f"""
+WITH p AS ({PLOT_TIMINGS_SQL}),
+o AS (SELECT *, row_number() OVER (ORDER BY time_ms DESC NULLS LAST, src_id ASC NULLS LAST, ts_ms ASC NULLS LAST,
+        vertex ASC NULLS LAST, thread_id ASC NULLS LAST, dest_id ASC NULLS LAST) AS position FROM p)
+SELECT CAST(position AS INTEGER) AS position, src_id, ts_ms, vertex, thread_id, dest_id, time_ms FROM o
+WHERE position <= 100"""
+
+
+def _legacy(kind: str, names: list[str], ints: list[int]) -> str:
+    cols = []
+    for i, n in enumerate(names, start=1):
+        cols.append(f"CASE WHEN regexp_full_match(f[{i}], '-?[0-9]+') THEN TRY_CAST(f[{i}] AS BIGINT) END AS {n}"
+                    if i in ints else f"nullif(f[{i}], '') AS {n}")
+    return f"""
+WITH rows AS (
+  SELECT export_path, line_no, string_split(regexp_replace(text, '\\r$', ''), ',') AS f FROM legacy_exports
+  WHERE list_contains(string_split(export_path, '/'), '{kind}') AND regexp_replace(text, '\\r$', '') <> '')
+SELECT export_path, line_no, {', '.join(cols)} FROM rows"""
+
+
+LOAD_LEGACY_ATTEMPT_INFO_SQL = _legacy(
+    "rate.csv", ["src", "ts_ms", "vertex", "thread_id", "compressed_size", "end_time", "time_taken", "rate"], [2, 5, 6, 7])
+LOAD_LEGACY_REQUESTS_SQL = _legacy("srcToAttempt.csv", ["src", "ts_ms", "vertex", "thread_id", "dest", "url"], [2])
+
+QUARANTINE_LEGACY_EXPORTS_SQL = """
+WITH k AS (
+  SELECT export_path, line_no, regexp_replace(text, '\\r$', '') AS t,
+    list_filter(string_split(export_path, '/'), lambda p: suffix(p, '.csv')) AS kinds FROM legacy_exports),
+r AS (SELECT *, CASE WHEN len(kinds) > 0 THEN kinds[len(kinds)] END AS kind, string_split(t, ',') AS f FROM k),
+spec AS (SELECT * FROM (VALUES ('machine_mapping.csv', 2, [1]), ('rate.csv', 8, [2, 5, 6, 7]),
+           ('srcToAttempt.csv', 6, [2]), ('end_to_end_result.csv', 6, [2, 6]),
+           ('end_to_end_result_for_plotting.csv', 6, [1, 2, 5, 6])) AS s(kind, n, ints)),
+c AS (SELECT r.*, spec.n, spec.ints FROM r LEFT JOIN spec USING (kind)),
+reasons AS (
+  SELECT export_path, line_no, kind, CASE
+    WHEN n IS NULL THEN 'unknown_kind'
+    WHEN t = '' THEN 'empty'
+    WHEN len(f) <> n THEN 'field_count'
+    WHEN list_contains(f, '') THEN 'missing_value'
+    WHEN len(list_filter(ints, lambda i: NOT regexp_full_match(f[i], '-?[0-9]+'))) > 0 THEN 'bad_number' END AS reason
+  FROM c)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+LINK_REGRESSION_VS_LEGACY_SQL = _LINKS + """,
+legacy_rows AS (""" + _legacy("end_to_end_result.csv", ["src", "ts_ms", "vertex", "thread_id", "dest", "time_ms"],
+                              [2, 6]).replace("WITH rows AS", "WITH rows2 AS").replace("FROM rows", "FROM rows2") + """),
+l AS (SELECT src, dest, count(*) AS n, avg(time_ms) AS m FROM legacy_rows
+      WHERE src IS NOT NULL AND dest IS NOT NULL AND time_ms IS NOT NULL GROUP BY ALL),
+c AS (SELECT src, dest, count(*) AS n, avg(time_ms) AS m FROM links GROUP BY ALL)
+SELECT src, dest, l.n AS legacy_transfers, l.m AS legacy_mean_ms, c.n AS current_transfers, c.m AS current_mean_ms,
+  CASE WHEN l.m <> 0 THEN c.m / l.m END AS ratio FROM l JOIN c USING (src, dest)"""
+
+_STATE_RANK = ("CASE state WHEN 'SUBMITTED' THEN 0 WHEN 'ACCEPTED' THEN 1 WHEN 'RUNNING' THEN 2 "
+               "WHEN 'FINISHED' THEN 3 WHEN 'FAILED' THEN 3 WHEN 'KILLED' THEN 3 ELSE -1 END")
+
+UPSERT_APPLICATION_STATE_SQL = f"""
+SELECT application, reported_at, state, final_status, app_name, app_type, user_name, queue, started_at, finished_at,
+  am_host, progress, diagnostics FROM (
+  SELECT *, row_number() OVER (PARTITION BY application ORDER BY reported_at DESC, {_STATE_RANK} DESC,
+    final_status DESC, app_name DESC, diagnostics DESC NULLS LAST) AS r FROM app_reports) WHERE r = 1"""
+
+APPLICATION_SHUFFLE_REPORT_SQL = f"""
+WITH state AS ({UPSERT_APPLICATION_STATE_SQL}),
+d AS (SELECT DISTINCT * FROM log_lines),
+counts AS (SELECT application, count(*) AS n FROM d GROUP BY application),
+lines AS (SELECT * FROM d WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE},
+sh AS (SELECT application, count(*) AS t, sum(time_ms) AS s, max(time_ms) AS m FROM e2e WHERE time_ms IS NOT NULL
+       GROUP BY application)
+SELECT st.application, app_name, user_name, queue, state, final_status,
+  epoch_ms(finished_at) - epoch_ms(started_at) AS run_ms, coalesce(counts.n, 0) AS log_lines_count,
+  coalesce(sh.t, 0) AS transfers, coalesce(sh.s, 0) AS total_shuffle_ms, sh.m AS max_shuffle_ms
+FROM state st LEFT JOIN counts USING (application) LEFT JOIN sh USING (application)"""
+
+QUARANTINE_UNPARSED_LINES_SQL = f"""
+WITH lines AS (SELECT * FROM log_lines), {RECORDS_CTE}
+SELECT application, machine, container, log_file, line_no, line, CASE
+  WHEN line IS NULL THEN 'null_line' WHEN s = '' THEN 'empty' WHEN g IS NULL THEN 'no_match'
+  WHEN ts_ms IS NULL THEN 'bad_time' END AS reason
+FROM records WHERE line IS NULL OR s = '' OR g IS NULL OR ts_ms IS NULL"""
+
+REFERENCE_SQL.update({
+    "host_shuffle_profile": HOST_SHUFFLE_PROFILE_SQL,
+    "shuffle_time_by_hour": SHUFFLE_TIME_BY_HOUR_SQL,
+    "top_slowest_fetches_per_application": TOP_SLOWEST_FETCHES_PER_APPLICATION_SQL,
+    "link_anomaly_flags": LINK_ANOMALY_FLAGS_SQL,
+    "rack_shuffle_matrix": RACK_SHUFFLE_MATRIX_SQL,
+    "resolve_host_aliases": RESOLVE_HOST_ALIASES_SQL,
+    "unmapped_destinations": UNMAPPED_DESTINATIONS_SQL,
+    "shuffle_time_deciles_by_application": SHUFFLE_TIME_DECILES_BY_APPLICATION_SQL,
+    "plot_timings_by_application": PLOT_TIMINGS_BY_APPLICATION_SQL,
+    "slowest_transfers_top_n": SLOWEST_TRANSFERS_TOP_N_SQL,
+    "load_legacy_attempt_info": LOAD_LEGACY_ATTEMPT_INFO_SQL,
+    "load_legacy_requests": LOAD_LEGACY_REQUESTS_SQL,
+    "quarantine_legacy_exports": QUARANTINE_LEGACY_EXPORTS_SQL,
+    "link_regression_vs_legacy": LINK_REGRESSION_VS_LEGACY_SQL,
+    "upsert_application_state": UPSERT_APPLICATION_STATE_SQL,
+    "application_shuffle_report": APPLICATION_SHUFFLE_REPORT_SQL,
+    "quarantine_unparsed_lines": QUARANTINE_UNPARSED_LINES_SQL,
+})
+
+# ---------------------------------------------------------------------------
+# Grep, mapping merge, incremental ingest and the streaming jobs' final tables.
+
+# Java's '.' stops at these line terminators; written out for RE2.
+_DOT = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+
+GREP_LINES_SQL = f"""
+SELECT * FROM log_lines WHERE line IS NOT NULL AND regexp_full_match(line, '{_DOT}*Completed{_DOT}*')
+  AND (regexp_full_match(line, '{_DOT}*CompressedSize{_DOT}*') OR regexp_full_match(line, '{_DOT}*EndTime{_DOT}*')
+    OR regexp_full_match(line, '{_DOT}*TimeTaken{_DOT}*') OR regexp_full_match(line, '{_DOT}*Rate{_DOT}*'))"""
+
+EXTEND_MACHINE_MAPPING_SQL = """
+WITH machines AS (SELECT DISTINCT application, regexp_replace(machine, '_[^_]*$', '') AS machine FROM log_lines
+                  WHERE machine IS NOT NULL),
+existing AS (SELECT CAST(row_number() OVER (ORDER BY machine) AS INTEGER) AS id, machine FROM machines
+             WHERE application = (SELECT min(application) FROM log_lines)),
+new AS (SELECT DISTINCT machine FROM machines WHERE machine NOT IN (SELECT machine FROM existing))
+SELECT id, machine FROM existing
+UNION ALL
+SELECT CAST((SELECT max(id) FROM existing) + row_number() OVER (ORDER BY machine) AS INTEGER), machine FROM new"""
+
+INGEST_LOG_LINES_INCREMENTAL_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE}
+SELECT application, norm_machine AS machine, container, log_file, line_no, line, received_at, ts_ms, level, thread,
+  logger, message, vertex, thread_id FROM records"""
+
+_ON_TIME = "ts_ms IS NOT NULL AND epoch_ms(received_at) - ts_ms <= 14400000"
+
+STREAM_LINK_WINDOWS_SQL = f"""
+WITH lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE contains(line, 'freed')), {RECORDS_CTE},
+e2e AS (
+  SELECT norm_machine AS src, ts_ms, received_at,
+    CASE WHEN regexp_matches(message, '{_FREED}') THEN regexp_extract(message, '{_FREED}', 1) END AS dest,
+    CASE WHEN regexp_matches(message, '{_FREED}')
+          AND regexp_full_match(regexp_replace(regexp_extract(message, '{_FREED}', 2), 'ms$', ''), '-?[0-9]+')
+         THEN TRY_CAST(regexp_replace(regexp_extract(message, '{_FREED}', 2), 'ms$', '') AS BIGINT) END AS time_ms
+  FROM records)
+SELECT (ts_ms // 300000) * 300000 AS window_start_ms, src, dest, count(*) AS transfers, avg(time_ms) AS mean_ms,
+  max(time_ms) AS max_ms
+FROM e2e WHERE src IS NOT NULL AND dest IS NOT NULL AND time_ms IS NOT NULL AND {_ON_TIME} GROUP BY ALL"""
+
+STREAM_ERROR_RATE_WINDOWS_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE}
+SELECT (ts_ms // 60000) * 60000 AS window_start_ms, norm_machine AS machine, count(*) AS lines,
+  count(*) FILTER (WHERE level = 'ERROR') AS error_lines
+FROM records WHERE level IS NOT NULL AND {_ON_TIME} GROUP BY ALL"""
+
+STREAM_SLOW_FETCH_ALERTS_SQL = f"""
+WITH lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE contains(line, 'freed')), {RECORDS_CTE},
+e2e AS (
+  SELECT application, norm_machine AS src, vertex, thread_id, ts_ms, received_at,
+    CASE WHEN regexp_matches(message, '{_FREED}') THEN regexp_extract(message, '{_FREED}', 1) END AS dest,
+    CASE WHEN regexp_matches(message, '{_FREED}')
+          AND regexp_full_match(regexp_replace(regexp_extract(message, '{_FREED}', 2), 'ms$', ''), '-?[0-9]+')
+         THEN TRY_CAST(regexp_replace(regexp_extract(message, '{_FREED}', 2), 'ms$', '') AS BIGINT) END AS time_ms
+  FROM records)
+SELECT application, src, dest, vertex, thread_id, ts_ms, time_ms, received_at FROM e2e
+WHERE dest IS NOT NULL AND time_ms >= 10000"""
+
+REFERENCE_SQL.update({
+    "grep_lines": GREP_LINES_SQL,
+    "extend_machine_mapping": EXTEND_MACHINE_MAPPING_SQL,
+    "ingest_log_lines_incremental": INGEST_LOG_LINES_INCREMENTAL_SQL,
+    "stream_end_to_end_timings": EXTRACT_END_TO_END_TIMINGS_SQL,
+    "stream_fetch_completions": EXTRACT_FETCH_COMPLETIONS_SQL,
+    "stream_link_windows": STREAM_LINK_WINDOWS_SQL,
+    "stream_error_rate_windows": STREAM_ERROR_RATE_WINDOWS_SQL,
+    "stream_slow_fetch_alerts": STREAM_SLOW_FETCH_ALERTS_SQL,
+    "stream_application_state": UPSERT_APPLICATION_STATE_SQL,
+})
