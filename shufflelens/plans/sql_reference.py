@@ -610,15 +610,6 @@ SELECT * FROM log_lines WHERE line IS NOT NULL AND regexp_full_match(line, '{_DO
   AND (regexp_full_match(line, '{_DOT}*CompressedSize{_DOT}*') OR regexp_full_match(line, '{_DOT}*EndTime{_DOT}*')
     OR regexp_full_match(line, '{_DOT}*TimeTaken{_DOT}*') OR regexp_full_match(line, '{_DOT}*Rate{_DOT}*'))"""
 
-EXTEND_MACHINE_MAPPING_SQL = """
-WITH machines AS (SELECT DISTINCT application, regexp_replace(machine, '_[^_]*$', '') AS machine FROM log_lines
-                  WHERE machine IS NOT NULL),
-existing AS (SELECT CAST(row_number() OVER (ORDER BY machine) AS INTEGER) AS id, machine FROM machines
-             WHERE application = (SELECT min(application) FROM log_lines)),
-new AS (SELECT DISTINCT machine FROM machines WHERE machine NOT IN (SELECT machine FROM existing))
-SELECT id, machine FROM existing
-UNION ALL
-SELECT CAST((SELECT max(id) FROM existing) + row_number() OVER (ORDER BY machine) AS INTEGER), machine FROM new"""
 
 INGEST_LOG_LINES_INCREMENTAL_SQL = f"""
 WITH {_DISTINCT}, {RECORDS_CTE}
@@ -660,7 +651,6 @@ WHERE dest IS NOT NULL AND time_ms >= 10000"""
 
 REFERENCE_SQL.update({
     "grep_lines": GREP_LINES_SQL,
-    "extend_machine_mapping": EXTEND_MACHINE_MAPPING_SQL,
     "ingest_log_lines_incremental": INGEST_LOG_LINES_INCREMENTAL_SQL,
     "stream_end_to_end_timings": EXTRACT_END_TO_END_TIMINGS_SQL,
     "stream_fetch_completions": EXTRACT_FETCH_COMPLETIONS_SQL,
@@ -669,3 +659,44 @@ REFERENCE_SQL.update({
     "stream_slow_fetch_alerts": STREAM_SLOW_FETCH_ALERTS_SQL,
     "stream_application_state": UPSERT_APPLICATION_STATE_SQL,
 })
+
+# ---------------------------------------------------------------------------
+# Signatures, surface, components, readers and the per-application analysis.
+
+EXCEPTION_SIGNATURES_SQL = f"""
+SELECT exception, logger, count(*) AS events, count(DISTINCT application) AS applications,
+  count(DISTINCT machine) AS machines, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM ({EXCEPTION_EVENTS_SQL}) GROUP BY ALL"""
+
+SHUFFLE_SURFACE_SQL = f"""
+WITH p AS ({PLOT_TIMINGS_SQL}),
+pts AS (SELECT CAST(src_id AS DOUBLE) AS px, CAST(dest_id AS DOUBLE) AS py, CAST(sum(time_ms) AS DOUBLE) AS s,
+          count(*) AS c FROM p WHERE time_ms IS NOT NULL GROUP BY ALL),
+b AS (SELECT min(px) AS x0, max(px) AS x1, min(py) AS y0, max(py) AS y1 FROM pts),
+nodes AS (SELECT CAST(ti.i AS INTEGER) AS i, CAST(tj.j AS INTEGER) AS j, x0 + (x1 - x0) * ti.i / 49 AS x,
+            y0 + (y1 - y0) * tj.j / 49 AS y
+          FROM range(50) ti(i), range(50) tj(j), b WHERE x0 IS NOT NULL),
+w AS (SELECT i, j, x, y, s, c, (px - x) * (px - x) + (py - y) * (py - y) AS d2 FROM nodes, pts)
+SELECT i, j, x, y, CASE WHEN sum(c) FILTER (WHERE d2 = 0) > 0
+    THEN sum(s) FILTER (WHERE d2 = 0) / sum(c) FILTER (WHERE d2 = 0)
+    ELSE sum(s / d2) FILTER (WHERE d2 > 0) / sum(c / d2) FILTER (WHERE d2 > 0) END AS z
+FROM w GROUP BY i, j, x, y"""
+
+TRANSFER_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE contains(line, 'freed')),
+{RECORDS_CTE}, {_E2E_CTE},
+e AS (SELECT src AS a, dest AS b FROM e2e WHERE src IS NOT NULL AND dest IS NOT NULL AND time_ms IS NOT NULL
+      UNION SELECT dest, src FROM e2e WHERE src IS NOT NULL AND dest IS NOT NULL AND time_ms IS NOT NULL),
+reach(v, r) AS (SELECT a, a FROM e UNION SELECT reach.v, e.b FROM reach JOIN e ON e.a = reach.r),
+comp AS (SELECT v, min(r) AS c FROM reach GROUP BY v)
+SELECT v AS host, c AS component, count(*) OVER (PARTITION BY c) AS component_size FROM comp"""
+
+
+
+
+REFERENCE_SQL.update({
+    "export_plot_timings_csv": PLOT_TIMINGS_SQL,
+    "exception_signatures": EXCEPTION_SIGNATURES_SQL,
+    "shuffle_surface": SHUFFLE_SURFACE_SQL,
+    "transfer_graph_components": TRANSFER_GRAPH_COMPONENTS_SQL,
+})
