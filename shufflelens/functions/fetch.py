@@ -19,18 +19,17 @@ _FREED_PATTERN = r"^([^ :]+):[^ ]* freed by .* in ([^ ]+)"
 # host is kept whole.
 _URL_HOST_PATTERN = r"^[A-Za-z0-9+.\-]+://(?:[^/?#@]*@)?(\[[^\]]*\]|[^:/?#]*)"
 
-# The last space-separated token starting with 'url=': a greedy prefix
-# ending in a space backs off to the last such token (or the first token).
-_LAST_URL_PATTERN = r"^(?:[\s\S]* )?url=([^ ]*)"
-
 _ATTEMPT_PATTERN = r"Completed fetch for attempt: ([^ ]*)"
 
 
-# A comma-separated piece that, trimmed, is KEY=VALUE for one of the keys
-# (any case), with exactly one '=' and a value that is not blank.
 _WS = r"\x00-\x20"
-_METRIC_PATTERN = (rf"(?:^|,)[{_WS}]*((?i:{'|'.join(FETCH_METRIC_KEYS)}))"
-                   rf"=([^,=]*[^,={_WS}][^,=]*)(?=,|\z)")
+
+
+def _metric_pattern(key: str) -> str:
+    # A comma-separated piece that, trimmed, is KEY=VALUE (key in any case)
+    # with exactly one '=' and a value that is not blank. The leftmost match
+    # is the first such piece.
+    return rf"(?:^|,)[{_WS}]*(?i:{key})=([^,=]*[^,={_WS}][^,=]*)(?=,|\z)"
 
 
 def fetch_metric_text(message: Column) -> Column:
@@ -39,14 +38,10 @@ def fetch_metric_text(message: Column) -> Column:
     The message splits on ','; a trimmed piece with exactly one '=' whose left
     side is a key (any case) binds the trimmed right side to it. Empty values
     are absent and the first piece per key wins, so missing, reordered or
-    repeated keys never shift values into another column. Two regex passes
-    collect all key and value pieces; the rest is array lookups.
+    repeated keys never shift values into another column.
     """
-    keys = F.split(F.lower(F.array_join(F.regexp_extract_all(message, F.lit(_METRIC_PATTERN), 1), ",")), ",", -1)
-    values = F.regexp_extract_all(message, F.lit(_METRIC_PATTERN), 2)
-
     def value(key: str) -> Column:
-        return strip_controls(F.get(values, F.array_position(keys, key.lower()).cast("int") - 1))
+        return strip_controls(F.nullif(F.regexp_extract(message, _metric_pattern(key), 1), F.lit("")))
 
     return F.struct(*[value(k).alias(n) for k, n in zip(
         FETCH_METRIC_KEYS, ("compressed_size", "end_time", "time_taken", "rate"))])
@@ -76,7 +71,11 @@ def fetch_url(message: Column) -> Column:
     The last space-separated token starting with ``url=`` gives the URL (kept
     whole, commas and inner ``url=`` included); ``dest`` is its host.
     """
-    url = F.when(message.rlike(_LAST_URL_PATTERN), F.regexp_extract(message, _LAST_URL_PATTERN, 1))
+    # Plain string search: the last ' url=' is found in the reversed text;
+    # failing that, the first token may itself start with 'url='.
+    from_end = F.instr(F.reverse(message), "=lru ")
+    url = (F.when(from_end > 0, F.substring_index(F.substr(message, F.length(message) - from_end + 2), " ", 1))
+           .when(message.startswith("url="), F.substring_index(F.substr(message, F.lit(5)), " ", 1)))
     return F.struct(url_host(url).alias("dest"), url.alias("url"))
 
 

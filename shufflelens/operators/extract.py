@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from shufflelens.functions import fetch_url, shuffle_time
 from shufflelens.functions.fetch import fetch_metric_text, typed_metrics
 from shufflelens.operators.filters import completed_fetch_lines, fetch_request_lines, freed_lines
-from shufflelens.operators.records import with_records
+from shufflelens.operators.records import materialize, with_records
 
 HEAD = ["application", "container", "src", "ts_ms", "vertex", "thread_id"]
 
 
 def _events(lines: DataFrame, tz: str, keep: tuple[str, ...], extractor, finish=None) -> DataFrame:
     extra = [k for k in keep if k != "message"]
-    ev = (with_records(lines, tz).withColumnRenamed("machine", "src")
-          .select(*HEAD, "message", *extra)
-          .withColumn("_x", extractor(F.col("message"))))
+    ev = materialize(with_records(lines, tz).withColumnRenamed("machine", "src")
+                     .select(*HEAD, "message", *extra), "_x", extractor(F.col("message")))
     if finish is not None:
         ev = ev.withColumn("_x", finish(F.col("_x")))
     return ev.select(*HEAD, "_x.*", *keep)
@@ -71,10 +70,11 @@ def fetch_events(lines: DataFrame, tz: str = "UTC", keep: tuple[str, ...] = ())
           .select(*HEAD, "message", "_kinds", *extra)
           .withColumn("_kind", F.explode("_kinds")))
     completion = F.col("_kind") == 1
-    ev = ev.withColumn("_mt", F.when(completion, fetch_metric_text(F.col("message")))).withColumn(
-        "_m", typed_metrics(F.col("_mt")))
+    ev = materialize(ev, "_mt", F.when(completion, fetch_metric_text(F.col("message"))))
+    ev = materialize(ev.withColumn("_m", typed_metrics(F.col("_mt"))), "_u",
+                     F.when(~completion, fetch_url(F.col("message"))))
     metrics = F.col("_m")
-    url = fetch_url(F.col("message"))
+    url = F.col("_u")
     return ev.select(
         *HEAD, "_kind",
         F.when(completion, metrics["compressed_size"]).alias("compressed_size"),

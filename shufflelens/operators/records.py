@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shufflelens.functions import normalize_machine, parse_time_ms, strip_controls, thread_parts
@@ -11,6 +11,18 @@ from shufflelens.functions.log4j import log4j_packed, log4j_parts
 RECORD_FIELDS = ["ts_ms", "level", "thread", "logger", "message", "vertex", "thread_id"]
 
 
+def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` computed once per row, as the output of a one-row generator.
+
+    Catalyst may copy a projected expression into every filter that uses it
+    and push those filters towards the scan, evaluating an expensive parse
+    several times per row. Predicates on a generator's output stay above the
+    generator, so ``expr`` runs exactly once per row wherever filters on it
+    come from (including not-null filters inferred from join keys).
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def with_records(lines: DataFrame, tz: str = "UTC", line_col: str = "line",
                  machine_col: str = "machine") -> DataFrame:
     """Normalize ``machine`` once and add the parsed fields of ``line``.
@@ -18,13 +30,13 @@ def with_records(lines: DataFrame, tz: str = "UTC", line_col: str = "line",
     Adds ``ts_ms, level, thread, logger, message, vertex, thread_id``, all null
     for lines that do not parse. Row count and other columns are unchanged.
     """
-    # Staged columns: the stripped line, then the grammar's groups, then the
-    # fields, so no expensive step is repeated per field.
+    # The grammar's groups are materialized once per row; fields are cheap
+    # lookups into them.
     parts = F.col("_parts")
     out = (
-        lines.withColumn("_stripped", strip_controls(F.col(line_col)))
-        .withColumn("_packed", log4j_packed(F.col("_stripped")))
-        .withColumn("_parts", log4j_parts(F.col("_stripped"), F.col("_packed")))
+        materialize(lines, "_pk", F.struct(strip_controls(F.col(line_col)).alias("s"),
+                                           log4j_packed(strip_controls(F.col(line_col))).alias("p")))
+        .withColumn("_parts", log4j_parts(F.col("_pk.s"), F.col("_pk.p")))
         .withColumn(machine_col, normalize_machine(F.col(machine_col)))
         .withColumn("_time", strip_controls(F.get(parts, 0)))
         .withColumn("level", strip_controls(F.get(parts, 1)))
@@ -36,7 +48,7 @@ def with_records(lines: DataFrame, tz: str = "UTC", line_col: str = "line",
         .withColumn("vertex", F.col("_thr.vertex"))
         .withColumn("thread_id", F.col("_thr.thread_id"))
     )
-    return out.drop("_stripped", "_packed", "_parts", "_time", "_thr")
+    return out.drop("_pk", "_parts", "_time", "_thr")
 
 
 def parse_log_records(lines: DataFrame, tz: str = "UTC") -> DataFrame:

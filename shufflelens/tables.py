@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_LINES_SCHEMA = T.StructType([
@@ -36,17 +35,13 @@ def spread_small_input(df: DataFrame, columns: list[str]) -> DataFrame:
     A table stored as one large row group is read by a single task; parsing
     log text there would run on one core. When the scan plans fewer
     partitions than the default parallelism, rows are hash-partitioned on
-    ``columns`` first, behind a projection the optimizer cannot push filters
-    through, so predicates on parsed fields run after the spread rather than
-    in the lone scan task. A large table already scans as many splits and is
-    returned untouched, keeping every pushdown into the scan.
+    ``columns`` first (cheap filters on raw columns still run before the
+    shuffle). A large table already scans as many splits and is returned
+    untouched.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        spread = df.repartition(target, *columns)
-        fence = F.rand(0) >= 0  # always true; non-deterministic, so filters stay above it
-        return spread.select(*[F.when(fence, F.col(c)).alias(c) if c == "line" else F.col(c)
-                               for c in spread.columns])
+        return df.repartition(target, *columns)
     return df
 
 
