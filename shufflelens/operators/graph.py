@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shufflelens.session import shared_dir
+from shufflelens.session import cut_lineage
 
 # Rounds between lineage cuts while labels propagate.
 CHECKPOINT_EVERY = 4
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    try:
-        shared_dir(df.sparkSession)
-    except RuntimeError:
-        return df.cache()
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def connected_components(edges: DataFrame, u: str = "u", v: str = "v", max_rounds: int = 200) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: times are read in UTC unless a zone is passed,
 # adaptive execution re-plans joins and shuffles from runtime sizes, and skewed
@@ -48,3 +49,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once for several consumers and cut its lineage.
+
+    With a shared folder, the rows are checkpointed there (reliable: a lost
+    executor does not force recomputing the plan); without one they are
+    persisted in memory and on local disk. Output partitioning is kept, so
+    consumers grouping by the same keys need no new shuffle.
+    """
+    try:
+        shared_dir(df.sparkSession)
+    except RuntimeError:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
