@@ -96,3 +96,15 @@ def test_analysis_rerun_gives_same_tables(spark, folder, workdir):
     assert first == again and len(first) == 6
     unknown = applications.analyze_application_job(spark, folder, "application_0_0", os.path.join(workdir, "u"))
     assert {r.rows for r in unknown.collect()} == {0}
+
+
+def test_typed_csv_reads_unquoted_rows_by_position(spark, workdir):
+    path = os.path.join(workdir, "e2e")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-00000"), "w") as fh:
+        # Made-up rows as the earlier tool wrote them: a missing field, a word for a time, an extra field.
+        fh.write("a,1,v,t,\na,1,v,t,d,in\na,1,v,t,d,5,extra\n")
+    schema = "src string, ts_ms bigint, vertex string, thread_id string, dest string, time_ms bigint"
+    from shufflelens.sources.csv import read_typed_csv
+    rows = [tuple(r) for r in read_typed_csv(spark, path, schema).collect()]
+    assert rows == [("a", 1, "v", "t", None, None), ("a", 1, "v", "t", "d", None), ("a", 1, "v", "t", "d", 5)]
