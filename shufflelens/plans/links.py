@@ -204,7 +204,10 @@ def host_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_dest = resolved(links, "dest").groupBy("_host").agg(
         F.count(F.lit(1)).alias("dest_transfers"), F.avg("ly").alias("dest_mean_log_ms"))
     prof = logs.join(as_src, "_host", "full").join(as_dest, "_host", "full")
-    per_k = lambda c: F.coalesce(F.lit(1000.0) * F.col(c) / F.col("lines"), F.lit(0.0))
+
+    def per_k(c: str):
+        return F.coalesce(F.lit(1000.0) * F.col(c) / F.col("lines"), F.lit(0.0))
+
     return prof.select(
         F.col("_host").alias("host"), "rack", F.coalesce("lines", F.lit(0)).alias("lines"),
         per_k("errors").alias("errors_per_1000"), per_k("warns").alias("warns_per_1000"),
