@@ -19,15 +19,19 @@ def _misra_gries(counters: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table: dict[str, int] = {}
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             for item, weight in pdf.groupby("item", sort=False)["w"].sum().items():
                 table[item] = table.get(item, 0) + int(weight)
             if len(table) > 2 * counters:
                 table = shrink(table)
         if len(table) > counters:
             table = shrink(table)
-        yield pd.DataFrame({"item": list(table.keys()), "est": list(table.values())}, dtype=object).astype(
-            {"est": "int64"})
+        # The task's row count travels with its summary, flagged, so the
+        # total needs no second pass over the data.
+        yield pd.DataFrame({"item": list(table.keys()) + [None], "est": list(table.values()) + [rows],
+                            "is_total": [False] * len(table) + [True]})
     return run
 
 
@@ -35,15 +39,18 @@ def heavy_hitters(df: DataFrame, item: str, support: float, error: float) -> Dat
     """Items whose frequency may reach ``support`` of all rows, with estimated counts.
 
     Each task keeps a Misra-Gries summary of ``k = ceil(1/error)`` counters
-    over its rows (pre-aggregated per Arrow batch) and the summaries are
-    added up. An estimate is at most the true count and at most
+    over its rows (pre-aggregated per Arrow batch) plus its row count, and
+    the summaries are added up; the data is read once. An estimate is at most the true count and at most
     ``error * N`` below it, so every item with count ``>= support * N`` is
     returned and none below ``(support - error) * N``. Memory per task is
     O(k) whatever the number of distinct items.
     """
     k = int(-(-1 // error))
-    summaries = df.select(F.col(item).alias("item"), F.lit(1).cast("long").alias("w")).mapInPandas(
-        _misra_gries(k), "item string, est long")
-    total = df.agg(F.count(F.lit(1))).scalar()
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"))
-    return merged.filter(F.col("est") >= F.lit(support - error) * total)
+    summaries = (df.select(F.col(item).alias("item"), F.lit(1).cast("long").alias("w"))
+                 .filter(F.col("item").isNotNull())
+                 .mapInPandas(_misra_gries(k), "item string, est long, is_total boolean"))
+    # At most k rows per task: small, read twice (total and items).
+    merged = summaries.groupBy("is_total", "item").agg(F.sum("est").alias("est")).cache()
+    total = merged.filter(F.col("is_total")).agg(F.sum("est")).scalar()
+    return (merged.filter(~F.col("is_total") & (F.col("est") >= F.lit(support - error) * total))
+            .select("item", "est"))
