@@ -46,5 +46,5 @@ def rack_of(names: DataFrame, hosts: DataFrame, name_col: str, rack_col: str) ->
         F.col("name").alias(name_col),
         F.when(F.col("matched_by").isNull(), "unresolved").when(F.col("rack").isNull(), "unknown")
         .otherwise(F.col("rack")).alias(rack_col))
-    return names.join(racks, name_col, "left").withColumn(
+    return names.join(bounded_broadcast(racks), name_col, "left").withColumn(
         rack_col, F.coalesce(F.col(rack_col), F.lit("unresolved")))

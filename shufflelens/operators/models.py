@@ -96,7 +96,10 @@ def additive_effects(pairs: DataFrame, component: DataFrame) -> DataFrame:
     ``pairs`` holds sufficient statistics ``src, dest, n, sum_y`` (one row
     per link, so its size is bounded by hosts squared, not by log volume);
     ``component`` maps ``src`` to its part ``comp``. Each part is solved in
-    one task with numpy.
+    one task with numpy: the task holds that part's link statistics (at most
+    sources times destinations rows, independent of log volume) and a dense
+    normal matrix of (sources + destinations) squared entries, comfortable
+    up to a few thousand hosts per part.
     """
     tagged = pairs.join(component, "src")
     return tagged.groupBy("comp").applyInPandas(
