@@ -9,34 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shufflelens.operators.joins import bounded_broadcast
-
-
-def least_squares_by_group(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
-    """Ordinary least squares ``y = intercept + slope * x`` per group, with r2.
-
-    Two aggregation passes: group means first, then centered sums, which
-    keeps precision for large values. The means table has one row per group
-    and is broadcast when small. With fewer than 2 rows or all x equal the
-    intercept is the mean of y and slope and r2 are null; r2 is null also
-    when all y are equal.
-    """
-    by = list(by)
-    means = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-        (F.min(x) == F.max(x)).alias("_x_const"), (F.min(y) == F.max(y)).alias("_y_const"))
-    centered = df.join(bounded_broadcast(means), by).select(
-        *by, (F.col(x) - F.col("_mx")).alias("_dx"), (F.col(y) - F.col("_my")).alias("_dy"))
-    sums = centered.groupBy(*by).agg(
-        F.sum(F.col("_dx") * F.col("_dx")).alias("_sxx"), F.sum(F.col("_dx") * F.col("_dy")).alias("_sxy"),
-        F.sum(F.col("_dy") * F.col("_dy")).alias("_syy"))
-    fit = means.join(sums, by)
-    degenerate = (F.col("rows") < 2) | F.col("_x_const")
-    slope = F.when(~degenerate, F.col("_sxy") / F.col("_sxx"))
-    intercept = F.when(degenerate, F.col("_my")).otherwise(F.col("_my") - slope * F.col("_mx"))
-    r2 = F.when(~degenerate & ~F.col("_y_const"),
-                1.0 - (F.col("_syy") - slope * F.col("_sxy")) / F.col("_syy"))
-    return fit.select(*by, "rows", intercept.alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
 
 def linear_fit_by_group(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shufflelens.operators.attribution import attempt_pairs, attempt_timings
 from shufflelens.operators.graph import connected_components
