@@ -605,7 +605,9 @@ REFERENCE_SQL.update({
 # Java's '.' stops at these line terminators; written out for RE2.
 _DOT = r"[^\n\r\x{85}\x{2028}\x{2029}]"
 
-GREP_LINES_SQL = f"""
+GREP_LINES_SQL = "SELECT * FROM log_lines WHERE line IS NOT NULL"
+
+COMPLETED_FETCH_GREP_SQL = f"""
 SELECT * FROM log_lines WHERE line IS NOT NULL AND regexp_full_match(line, '{_DOT}*Completed{_DOT}*')
   AND (regexp_full_match(line, '{_DOT}*CompressedSize{_DOT}*') OR regexp_full_match(line, '{_DOT}*EndTime{_DOT}*')
     OR regexp_full_match(line, '{_DOT}*TimeTaken{_DOT}*') OR regexp_full_match(line, '{_DOT}*Rate{_DOT}*'))"""
