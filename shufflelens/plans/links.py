@@ -146,12 +146,13 @@ def approx_shuffle_time_deciles_job(spark: SparkSession, tables_dir: str, accura
                     .alias("decile", "value")).select(F.col("decile").cast("int"), F.col("value").cast("double"))
 
 
-def approx_distinct_fetcher_threads_job(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_fetcher_threads_job(spark: SparkSession, tables_dir: str, rsd: float = 0.015) -> DataFrame:
     """Approximate distinct fetcher threads and source hosts per application.
 
-    HyperLogLog++ estimates every application in one pass; applications
-    whose estimate is small (under 1000) are recounted exactly, so small
-    counts are exact.
+    HyperLogLog++ estimates every application in one pass; at ``rsd`` 0.015
+    it keeps 8192 registers (a relative standard error near 1.2%, so a 5%
+    error is about four standard errors away). Applications whose estimate
+    is small (under 1000) are recounted exactly, so small counts are exact.
     """
     rows = end_to_end_timings(dedupe_lines(log_lines(spark, tables_dir)))
     thread = F.when(F.col("container").isNotNull() & F.col("vertex").isNotNull() & F.col("thread_id").isNotNull(),
