@@ -11,7 +11,7 @@ from shufflelens.operators.graph import connected_components
 from shufflelens.operators.hosts import rack_of, resolve_hosts
 from shufflelens.operators.joins import bounded_broadcast
 from shufflelens.operators.machines import distinct_machines
-from shufflelens.operators.models import additive_effects
+from shufflelens.operators.models import additive_effects_by_size
 from shufflelens.operators.quantiles import values_at_ranks
 from shufflelens.tables import log_lines, read_table
 
@@ -116,7 +116,12 @@ def transfer_graph_components_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def host_effect_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per host, its additive effect on log shuffle time as fetcher (src) and as source (dest)."""
+    """Per host, its additive effect on log shuffle time as fetcher (src) and as source (dest).
+
+    Each connected part of the link graph is fitted alone; parts up to a few
+    thousand hosts are solved exactly in one task, larger ones by conjugate
+    gradient spread over the cluster.
+    """
     links = _links(spark, tables_dir).filter(F.col("time_ms") > 0)
     pairs = links.groupBy("src", "dest").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("time_ms").cast("double"))).alias("sum_y")).cache()
@@ -125,7 +130,7 @@ def host_effect_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     comp = connected_components(edges)
     src_comp = comp.filter(F.col("vertex").startswith("s:")).select(
         F.substring("vertex", 3, 1 << 30).alias("src"), F.col("component").alias("comp"))
-    return additive_effects(pairs, src_comp)
+    return additive_effects_by_size(pairs, src_comp)
 
 
 def approx_link_time_quantiles_job(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

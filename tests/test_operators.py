@@ -189,3 +189,25 @@ def test_legacy_loading_and_rejections(spark):
     assert reasons[("/r/results/end_to_end_result.csv/part-0", 4)] is None
     assert reasons[("/r/results/end_to_end_result.csv/part-0", 5)] == "empty"
     assert reasons[("/r/other/notes.txt", 1)] == "unknown_kind"
+
+
+def test_conjugate_gradient_matches_dense_solve(spark):
+    from shufflelens.operators.models import additive_effects, additive_effects_by_size
+    rng = random.Random(11)
+    rows = []
+    for comp, (srcs, dests) in enumerate([(range(0, 12), range(0, 9)), (range(20, 26), range(20, 31))]):
+        for s in srcs:
+            for d in dests:
+                if rng.random() < 0.6 or d == dests[0] or s == srcs[0]:
+                    n = rng.randint(1, 20)
+                    rows.append((f"h{s}", f"h{d}", n, n * rng.uniform(1, 8)))
+    pairs = spark.createDataFrame(rows, "src string, dest string, n bigint, sum_y double").cache()
+    comp = spark.createDataFrame(sorted({(s, "c0" if int(s[1:]) < 20 else "c1") for s, _, _, _ in rows}),
+                                 "src string, comp string")
+    dense = {(r.role, r.host): r for r in additive_effects(pairs, comp).collect()}
+    cg = {(r.role, r.host): r for r in additive_effects_by_size(pairs, comp, dense_limit=0).collect()}
+    assert set(cg) == set(dense)
+    for k, r in dense.items():
+        assert cg[k].effect == pytest.approx(r.effect, abs=1e-6)
+        assert cg[k].mu == pytest.approx(r.mu, abs=1e-6)
+        assert cg[k].rows == r.rows
