@@ -16,8 +16,8 @@ Each container is one record keyed by its id; its value holds, per log file,
 the file name, the byte count as decimal text and the bytes. Records keyed
 ``VERSION``, ``APPLICATION_OWNER`` or ``APPLICATION_ACL`` are bookkeeping.
 
-The reader is a Spark data source with one partition per data block, so work
-splits by file and block. A block is decompressed and parsed as a stream and
+Work splits by file and data block: executors read the block indexes and
+then decode one block per task. A block is decompressed and parsed as a stream and
 lines are emitted in Arrow batches, so a container with a huge log never has
 to fit in memory at once.
 """
@@ -32,6 +32,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 ARCHIVE_SCHEMA = ("application string, machine string, container string, log_file string, "
@@ -358,7 +359,13 @@ class LogArchiveReader(DataSourceReader):
 
 
 class LogArchiveDataSource(DataSource):
-    """``spark.read.format("log_archive").load(root)``: one row per line of every archive below root."""
+    """``spark.read.format("log_archive").load(root)``: one row per line of every archive below root.
+
+    A convenience format: its partitions (one per data block) are planned by
+    reading every archive's index in the planning process, which suits
+    modest numbers of archives. :func:`read_log_archives` does the same work
+    with the indexes read by executors.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -371,7 +378,64 @@ class LogArchiveDataSource(DataSource):
         return LogArchiveReader(self.options["path"])
 
 
+_BLOCK_SCHEMA = ("path string, application string, machine string, codec string, "
+                 "offset bigint, stored bigint, raw bigint")
+
+
+def _index_archives(batches):
+    """Executor side: the data blocks of each listed archive file."""
+    for batch in batches:
+        out = {k: [] for k in ("path", "application", "machine", "codec", "offset", "stored", "raw")}
+        for path in batch.column("path").to_pylist():
+            parts = path.rstrip("/").split("/")
+            codec, regions = data_blocks(path)
+            for r in regions:
+                out["path"].append(path)
+                out["application"].append(parts[-2])
+                out["machine"].append(parts[-1])
+                out["codec"].append(codec)
+                out["offset"].append(r.offset)
+                out["stored"].append(r.stored)
+                out["raw"].append(r.raw)
+        yield pa.RecordBatch.from_pydict(out)
+
+
+def _decode_blocks(batches):
+    """Executor side: the log lines of each data block, streamed in Arrow batches."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield from read_block(row["path"], row["application"], row["machine"], row["codec"],
+                                  Region(row["offset"], row["stored"], row["raw"]))
+
+
+def _bytes(text: str) -> int:
+    """A Spark byte-size setting such as ``134217728b`` or ``128m`` in bytes."""
+    text = text.strip().lower().removesuffix("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Read every archive ``<root>/<application>/<machine>`` into one row per log line."""
-    spark.dataSource.register(LogArchiveDataSource)
-    return spark.read.format("log_archive").load(root)
+    """Read every archive ``<root>/<application>/<machine>`` into one row per log line.
+
+    Spark lists the files (their content is not read at listing), executors
+    read each file's block index, and the blocks are spread over tasks by
+    (file, offset) and decoded there, so neither the listing nor the
+    decoding passes through one process. The block list (one small row per
+    data block) is summed to size the spread at about
+    ``spark.sql.files.maxPartitionBytes`` of raw log per task; an unknown
+    codec fails the read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path").filter(~F.element_at(F.split("path", "/"), -1).rlike(r"^[._]")))
+    blocks = files.mapInArrow(_index_archives, _BLOCK_SCHEMA).cache()
+    stats = blocks.agg(F.count(F.lit(1)).alias("n"), F.sum("raw").alias("raw")).first()
+    if not stats["n"]:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    # About maxPartitionBytes of raw log per task, at least one task per core,
+    # never more tasks than blocks.
+    per_task = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    tasks = min(stats["n"], max(spark.sparkContext.defaultParallelism, -(-stats["raw"] // per_task)))
+    return blocks.repartition(tasks, "path", "offset").mapInArrow(_decode_blocks, ARCHIVE_SCHEMA)
