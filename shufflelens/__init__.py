@@ -14,4 +14,13 @@ Layout:
 * ``streaming`` - the same extractions kept up to date from a stream of lines.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions and classes of this package that run on executors (pandas and
+# Arrow batch functions, the archive data source) are shipped by value, so
+# Python workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
