@@ -2,8 +2,9 @@
 
 Values are first reduced to ``(group, value, count)`` by a partial hash
 aggregate, so a group with billions of rows costs one row per distinct value.
-A running count over those rows gives each value's rank interval, and every
-requested rank is matched to the value whose interval holds it.
+Those rows are range-partitioned, ranked locally and shifted by the counts of
+earlier ranges, which gives each value's rank interval; every requested rank
+is matched to the value whose interval holds it.
 """
 
 from __future__ import annotations
@@ -13,15 +14,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shufflelens.operators.joins import bounded_broadcast
+from shufflelens.session import cut_lineage
+
 
 def _ranked_values(df: DataFrame, value_col: str, by: Sequence[str]) -> DataFrame:
+    """Distinct values per group with their rank interval ``(_lo, _hi]`` and the group size ``_n``.
+
+    Value counts are range-partitioned on ``(group, value)``; Spark samples
+    the boundaries, so even one huge group is cut into balanced ranges.
+    Each range ranks its rows locally, and a table of one row per (range,
+    group) supplies how many values of the group precede the range.
+    """
+    by = list(by)
+    spark = df.sparkSession
     counts = (df.filter(F.col(value_col).isNotNull())
               .groupBy(*by, F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wn = Window.partitionBy(*by)
-    return (counts.withColumn("_hi", F.sum("_c").over(w))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (counts.repartitionByRange(parts, *by, "_v")
+              .withColumn("_part", F.spark_partition_id()))
+    ranged = cut_lineage(ranged)
+    local = (Window.partitionBy("_part", *by).orderBy("_v")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = ranged.withColumn("_local", F.sum("_c").over(local))
+    totals = ranged.groupBy("_part", *by).agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *by, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_t").over(Window.partitionBy(*by)).alias("_n"))
+    out = ranked.join(bounded_broadcast(offsets), ["_part", *by])
+    return (out.withColumn("_hi", F.col("_off") + F.col("_local"))
             .withColumn("_lo", F.col("_hi") - F.col("_c"))
-            .withColumn("_n", F.sum("_c").over(wn)))
+            .select(*by, "_v", "_c", "_lo", "_hi", "_n"))
 
 
 def values_at_ranks(df: DataFrame, value_col: str, by: Sequence[str],

@@ -211,3 +211,19 @@ def test_conjugate_gradient_matches_dense_solve(spark):
         assert cg[k].effect == pytest.approx(r.effect, abs=1e-6)
         assert cg[k].mu == pytest.approx(r.mu, abs=1e-6)
         assert cg[k].rows == r.rows
+
+
+def test_deciles_of_a_hot_group_split_across_ranges(spark):
+    rng = random.Random(5)
+    hot = [rng.randint(0, 100_000) for _ in range(6000)]
+    rows = [("hot", v) for v in hot] + [("cold", v) for v in (3, 1, 2)]
+    df = spark.createDataFrame(rows, "g string, t bigint").repartition(6)
+    got = {(r.g, r.decile): r.value for r in deciles(df, "t", by=("g",)).collect()}
+
+    def r2(values, i):
+        v, n = sorted(values), len(values)
+        return (v[max(1, (n * i + 9) // 10) - 1] + v[min(n, n * i // 10 + 1) - 1]) / 2
+
+    for i in range(11):
+        assert got[("hot", i)] == r2(hot, i)
+        assert got[("cold", i)] == r2([3, 1, 2], i)
