@@ -39,12 +39,23 @@ def resolve_hosts(names: DataFrame, hosts: DataFrame, name_col: str = "name") ->
             .drop("_m"))
 
 
-def rack_of(names: DataFrame, hosts: DataFrame, name_col: str, rack_col: str) -> DataFrame:
-    """Add ``rack_col``: the resolved rack, 'unknown' if the rack is null, 'unresolved' if no host matches."""
+def rack_table(names: DataFrame, hosts: DataFrame, name_col: str = "name") -> DataFrame:
+    """``name, rack`` for the distinct names: the resolved rack, 'unknown' if null, 'unresolved' if unmatched."""
     resolved = resolve_hosts(names.select(F.col(name_col).alias("name")).distinct(), hosts)
-    racks = resolved.select(
-        F.col("name").alias(name_col),
-        F.when(F.col("matched_by").isNull(), "unresolved").when(F.col("rack").isNull(), "unknown")
-        .otherwise(F.col("rack")).alias(rack_col))
-    return names.join(bounded_broadcast(racks), name_col, "left").withColumn(
+    return resolved.select(
+        "name", F.when(F.col("matched_by").isNull(), "unresolved").when(F.col("rack").isNull(), "unknown")
+        .otherwise(F.col("rack")).alias("rack"))
+
+
+def rack_of(names: DataFrame, hosts: DataFrame, name_col: str, rack_col: str,
+            racks: DataFrame | None = None) -> DataFrame:
+    """Add ``rack_col``: the resolved rack, 'unknown' if the rack is null, 'unresolved' if no host matches.
+
+    ``racks`` (from :func:`rack_table`) can be passed to resolve several name
+    columns with one lookup table.
+    """
+    if racks is None:
+        racks = bounded_broadcast(rack_table(names, hosts, name_col))
+    lookup = racks.select(F.col("name").alias(name_col), F.col("rack").alias(rack_col))
+    return names.join(lookup, name_col, "left").withColumn(
         rack_col, F.coalesce(F.col(rack_col), F.lit("unresolved")))

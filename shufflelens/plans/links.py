@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shufflelens.operators.extract import end_to_end_timings, fetch_requests, timed_links
 from shufflelens.operators.filters import dedupe_lines
 from shufflelens.operators.graph import connected_components
-from shufflelens.operators.hosts import rack_of, resolve_hosts
+from shufflelens.operators.hosts import rack_of, rack_table, resolve_hosts
 from shufflelens.operators.joins import bounded_broadcast
 from shufflelens.operators.machines import distinct_machines
 from shufflelens.operators.models import additive_effects_by_size
@@ -90,8 +90,11 @@ def rack_shuffle_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfers and times between racks, hosts resolved through the inventory."""
     hosts = read_table(spark, tables_dir, "cluster_hosts")
     links = _links(spark, tables_dir).select("src", "dest", "time_ms")
-    links = rack_of(links, hosts, "src", "src_rack")
-    links = rack_of(links, hosts, "dest", "dest_rack")
+    # One lookup table for both ends: the names seen as source or destination.
+    names = links.select(F.col("src").alias("name")).unionByName(links.select(F.col("dest").alias("name")))
+    racks = bounded_broadcast(rack_table(names, hosts))
+    links = rack_of(links, hosts, "src", "src_rack", racks)
+    links = rack_of(links, hosts, "dest", "dest_rack", racks)
     return links.groupBy("src_rack", "dest_rack").agg(
         F.count(F.lit(1)).alias("transfers"), F.avg("time_ms").alias("mean_ms"), F.max("time_ms").alias("max_ms"))
 
