@@ -108,3 +108,26 @@ def test_typed_csv_reads_unquoted_rows_by_position(spark, workdir):
     from shufflelens.sources.csv import read_typed_csv
     rows = [tuple(r) for r in read_typed_csv(spark, path, schema).collect()]
     assert rows == [("a", 1, "v", "t", None, None), ("a", 1, "v", "t", "d", None), ("a", 1, "v", "t", "d", 5)]
+
+
+def test_analysis_reads_text_logs(spark, workdir):
+    # Made-up logs of one application on two machines, laid out as downloaded text files.
+    app, t = "application_1_0001", "2026-03-02 10:00:00,000"
+    files = {
+        ("hn01_45454", "container_1_0001_01_000002"): [
+            f"{t} INFO [fetcher [Map_1] #1] rt.HttpLink: for url=http://hn02:13562/mapOutput?map=a_1 sent",
+            f"{t} INFO [fetcher [Map_1] #1] rt.Scheduler: Completed fetch for attempt: a_1 to MEMORY, "
+            "CompressedSize=10, EndTime=5, TimeTaken=7, Rate=1.00 MB/s",
+            f"{t} INFO [fetcher [Map_1] #1] rt.Scheduler: hn02:13562 freed by fetcher [Map_1] #1 in 9ms"],
+        ("hn02_45454", "container_1_0001_01_000003"): [f"{t} INFO [main] task.Runner: started"],
+    }
+    root = os.path.join(workdir, "logs")
+    for (machine, container), lines in files.items():
+        folder = os.path.join(root, app, machine, container)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "syslog"), "w") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    counts = {r.table: r.rows for r in applications.analyze_logs(
+        spark, root, app, os.path.join(workdir, "out"), layout="text").collect()}
+    assert counts == {"distinct_machines": 2, "machine_mapping": 2, "attempt_info": 1, "src_to_attempt": 1,
+                      "end_to_end_timings": 1, "plot_timings": 1}
