@@ -131,3 +131,18 @@ def test_analysis_reads_text_logs(spark, workdir):
         spark, root, app, os.path.join(workdir, "out"), layout="text").collect()}
     assert counts == {"distinct_machines": 2, "machine_mapping": 2, "attempt_info": 1, "src_to_attempt": 1,
                       "end_to_end_timings": 1, "plot_timings": 1}
+
+
+def test_stored_mapping_grows_by_inserts_only(spark, folder, workdir):
+    from shufflelens.operators.machines import distinct_machines, extend_mapping, number_machines
+    lines = spark.read.parquet(os.path.join(folder, "log_lines.parquet"))
+    first = lines.agg(F.min("application")).first()[0]
+    path = os.path.join(workdir, "mapping")
+    write_csv(number_machines(distinct_machines(lines.filter(F.col("application") == first))), path)
+    before = {(r.id, r.machine) for r in read_csv(spark, path, "id int, machine string").collect()}
+    after = {(r.id, r.machine) for r in extraction.extend_stored_mapping(spark, path, lines).collect()}
+    again = {(r.id, r.machine) for r in extraction.extend_stored_mapping(spark, path, lines).collect()}
+    existing = spark.createDataFrame(sorted(before), "id int, machine string")
+    want = {(r.id, r.machine) for r in extend_mapping(existing, distinct_machines(lines)).collect()}
+    assert before <= after and after == want and again == after
+    assert sorted(i for i, _ in after) == list(range(1, len(after) + 1))
