@@ -1,4 +1,4 @@
-"""Connected components of an edge list by iterative min-label propagation."""
+"""Connected components of an edge list by alternating star contraction."""
 
 from __future__ import annotations
 
@@ -7,37 +7,32 @@ from pyspark.sql import functions as F
 
 from shufflelens.session import cut_lineage
 
-# Rounds between lineage cuts while labels propagate.
-CHECKPOINT_EVERY = 4
 
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and a checksum that does not depend on their order."""
+    row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return row[0], row[1]
 
-def _cut(df: DataFrame) -> DataFrame:
-    return cut_lineage(df)
 
-
-def connected_components(edges: DataFrame, u: str = "u", v: str = "v", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     """``vertex, component``: each vertex labelled with the least vertex of its component.
 
-    Every round each vertex takes the least label among itself and its
-    neighbours; rounds stop when no label changes (at most the graph's
-    diameter). Work per round is one join and one aggregation over the
-    distinct edges; lineage is cut every few rounds in the shared folder.
+    Each round first links every vertex's larger neighbours to the least vertex
+    it knows, then its smaller ones. Long chains halve in every round, so few
+    rounds are needed; they run until no edge changes. Rows with a null end
+    are ignored; an edge from a vertex to itself names a component of its own.
     """
-    e = edges.select(F.col(u).alias("a"), F.col(v).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _cut(both)
-    labels = both.select(F.col("a").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    labels = _cut(labels)
-    for i in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("vertex", "b"), "b").select(
-            F.col("a").alias("vertex"), F.col("label").alias("offer"))
-        new = (labels.join(offers.groupBy("vertex").agg(F.min("offer").alias("offer")), "vertex", "left")
-               .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        new = _cut(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    known = edges.select(F.col(u).alias("a"), F.col(v).alias("b")).filter("a is not null and b is not null")
+    known = cut_lineage(known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    vertices = known.select(F.col("a").alias("vertex")).union(known.select("b")).distinct()
+    links, before = known.filter("a != b"), None
+    while (now := _state(links)) != before:
+        before = now
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = cut_lineage(smaller.union(least.select("a", "m")).filter("a != b").distinct())
+    return vertices.join(links.withColumnRenamed("a", "vertex"), "vertex", "left").select(
+        "vertex", F.coalesce("b", "vertex").alias("component"))

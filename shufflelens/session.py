@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: times are read in UTC unless a zone is passed,
@@ -54,13 +53,10 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once for several consumers and cut its lineage.
 
-    With a shared folder, the rows are checkpointed there (reliable: a lost
-    executor does not force recomputing the plan); without one they are
-    persisted in memory and on local disk. Output partitioning is kept, so
-    consumers grouping by the same keys need no new shuffle.
+    The rows are checkpointed in the shared folder, so a lost executor does
+    not force recomputing the plan; without such a folder this raises an
+    error. Output partitioning is kept, so consumers grouping by the same keys
+    need no new shuffle.
     """
-    try:
-        shared_dir(df.sparkSession)
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
