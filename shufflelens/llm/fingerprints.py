@@ -15,6 +15,9 @@ SCALE = 4
 # Bytes of text, about, that one stretch of neighbouring documents holds.
 STRETCH_BYTES = 16 << 20
 
+# Most stretches, so that the list of their bounds stays small.
+STRETCHES = 4096
+
 
 def fingerprint(text: Column, words: int = WORDS, scale: int = SCALE) -> Column:
     """The distinct shingle hashes of ``text`` in the lowest ``1 / scale`` of their range, sorted.
@@ -42,7 +45,7 @@ def with_next(docs: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size, count = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    parts = max(1, -(-(size or 0) // stretch_bytes))
+    parts = min(STRETCHES, max(1, -(-(size or 0) // stretch_bytes)))
     shares = [i / parts for i in range(1, parts)]
     bounds = texts.agg(F.percentile_approx("doc_id", shares, 20 * parts)).first()[0] if shares and count else []
     place = F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds or []))]).cast("array<bigint>"),
