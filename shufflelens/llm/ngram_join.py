@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shufflelens.llm.batches import LOWER, SPACE, attach, chunk_codes, flat_bytes, ragged, slices
@@ -233,9 +233,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
                                           f"doc_id {kind}, n long, vertex long, prefix array<long>"))
     unique = signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least"), F.first("prefix").alias("prefix"))
     listed = unique.select("vertex", F.posexplode("prefix").alias("place", "ngram"))
-    hubs = listed.groupBy("ngram").agg(F.min("vertex").alias("hub"), F.max("vertex").alias("last")).filter(
-        "hub != last").drop("last")
-    shared = listed.join(hubs, "ngram").groupBy("vertex").agg(
+    holders = Window.partitionBy("ngram")
+    hubs = listed.withColumns({"hub": F.min("vertex").over(holders), "last": F.max("vertex").over(holders)})
+    shared = hubs.filter("hub != last").groupBy("vertex").agg(
         F.collect_list(F.struct("ngram", "place", "hub")).alias("shared"))
     least = signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least"))
     wanted = shared.join(least, "vertex")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shufflelens.llm.batches import attach, flat_bytes, ragged, slices
@@ -14,10 +15,10 @@ from shufflelens.llm.suffix_arrays import common_prefixes, suffix_array
 from shufflelens.session import cut_lineage
 
 # Bytes of text that one suffix array holds, about.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 # Passages with one anchor that a shard may hold; windows of a more common anchor are counted by hash instead.
-SHARED_ANCHOR_RUNS = 20_000
+SHARED_ANCHOR_RUNS = 4_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,16 +40,24 @@ class _Rolling:
         self.up = np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
         self.down = np.cumprod(np.r_[np.uint64(1), np.full(n, inverse, np.uint64)])
 
-    def __call__(self, data: np.ndarray, width: int) -> np.ndarray:
+    def sums(self, data: np.ndarray) -> np.ndarray:
         if len(data) >= len(self.up):
             self.grow(len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.byte[data] * self.up[:len(data)], out=sums[1:])
+        return sums
+
+    def between(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the substrings from ``start`` to ``end``."""
+        return _mixed((sums[end] - sums[start]) * self.down[start] + (end - start).astype(np.uint64))
+
+    def __call__(self, data: np.ndarray, width: int) -> np.ndarray:
+        sums = self.sums(data)
         return _mixed((sums[width:] - sums[:-width]) * self.down[:len(sums) - width])
 
 
 def _anchored_runs(data: np.ndarray, bounds: np.ndarray, width: int, rolling: _Rolling):
-    """Runs of windows with the same anchor: text, anchor, first and last window, whether the anchor recurs in the run.
+    """Runs of windows with the same anchor: text, anchor, first and last window, hash of the bytes, whether the anchor recurs.
 
     The anchor of a window is the least hash among its substrings of half its
     width, so equal windows have equal anchors.
@@ -58,7 +67,7 @@ def _anchored_runs(data: np.ndarray, bounds: np.ndarray, width: int, rolling: _R
     counts = np.maximum(np.diff(bounds) - width + 1, 0)
     starts = ragged(bounds[:-1], counts)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),)
+        return (np.zeros(0, np.int64),) * 5 + (np.zeros(0, bool),)
     hashes = rolling(data, half)
     least, reach = hashes, 1
     while 2 * reach <= span:
@@ -76,17 +85,18 @@ def _anchored_runs(data: np.ndarray, bounds: np.ndarray, width: int, rolling: _R
         right = last[part] + span - 1 - windows[last[part]][:, ::-1].argmin(1)
         recurs[part] = left < right
     text = np.searchsorted(bounds, first, "right") - 1
-    return text, value[head].view(np.int64), first - bounds[text], last - bounds[text], recurs
+    whole = rolling.between(rolling.sums(data), first, last + width)
+    return text, value[head].view(np.int64), first - bounds[text], last - bounds[text], whole.view(np.int64), recurs
 
 
 def _run_lists(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     rolling = _Rolling()
     for batch in slices(batches, "body", 2 << 20):
-        text, anchor, first, last, recurs = _anchored_runs(*flat_bytes(batch.column("body")), width, rolling)
+        text, anchor, first, last, whole, recurs = _anchored_runs(*flat_bytes(batch.column("body")), width, rolling)
         ends = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32))
         runs = pa.StructArray.from_arrays(
-            [pa.array(anchor), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(recurs)],
-            ["anchor", "first", "last", "recurs"])
+            [pa.array(anchor), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(whole),
+             pa.array(recurs)], ["anchor", "first", "last", "whole", "recurs"])
         yield pa.RecordBatch.from_arrays(
             [batch.column("key"), batch.column("owner"), pa.ListArray.from_arrays(ends, runs)], ["key", "owner", "runs"])
 
@@ -169,7 +179,8 @@ def repeated_spans(texts: DataFrame, width: int, shard_bytes: int = SHARD_BYTES,
     body repeat and ``spans`` may lack them. ``spans`` is an array of
     ``start, end`` that may overlap.
 
-    Equal bodies are merged first. Windows are grouped by an anchor that equal
+    Equal bodies are merged first, and of equal runs of windows only one is
+    looked at further. Windows are grouped by an anchor that equal
     windows share; only anchors met twice keep their passages, which are dealt
     by anchor to shards of bounded size, and a suffix array of each shard
     finds the repeated windows. An anchor in more than ``shared_anchor_runs``
@@ -178,13 +189,19 @@ def repeated_spans(texts: DataFrame, width: int, shard_bytes: int = SHARD_BYTES,
     """
     spark = texts.sparkSession
     runs = texts.mapInArrow(lambda b: _run_lists(b, width),
-                            "key binary, owner long, runs array<struct<anchor:long,first:int,last:int,recurs:boolean>>")
+                            "key binary, owner long, runs array<struct<anchor:long,first:int,last:int,whole:long,recurs:boolean>>")
     unique = cut_lineage(runs.groupBy("key").agg(F.count("*").alias("copies"), F.min("owner").alias("owner"),
                                                  F.first("runs").alias("runs")))
     flat = unique.select("key", F.inline("runs"))
     shared = flat.groupBy("anchor").agg(F.count("*").alias("met"), F.max("recurs").alias("again")).filter(
-        (F.col("met") > 1) | F.col("again")).select("anchor", "met")
-    common = cut_lineage(flat.select("key", "anchor", "first", "last").join(shared, "anchor"))
+        (F.col("met") > 1) | F.col("again")).select("anchor")
+    alike = Window.partitionBy("anchor", "whole").orderBy("key", "first")
+    every = cut_lineage(flat.drop("recurs").join(shared, "anchor").withColumns({
+        "nth": F.row_number().over(alike), "more": F.lead("first").over(alike).isNotNull()}))
+    equal = every.filter("nth > 1 or more").select("key", F.col("first").alias("start"), (F.col("last") + width).alias("end"))
+    distinct = every.filter("nth = 1")
+    common = cut_lineage(distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("met")), "anchor").select(
+        "key", "anchor", "first", "last", "met"))
     size, hot = common.agg(F.sum(F.col("last") - F.col("first") + width), F.max("met")).first()
     wanted = common.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs")).join(
         unique.select("key", "owner"), "key")
@@ -206,6 +223,6 @@ def repeated_spans(texts: DataFrame, width: int, shard_bytes: int = SHARD_BYTES,
     shards = max(1, -(-int(size or 0) // shard_bytes))
     found = passages.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
         lambda table: _shard_spans(table, width), span_type)
-    spans = found.unionByName(counted).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = found.unionByName(counted).unionByName(equal).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     copied = unique.filter("copies > 1").select("key", "copies")
     return spans.join(copied, "key", "full").select("key", F.coalesce("copies", F.lit(1)).alias("copies"), "spans")
