@@ -22,6 +22,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Bytes with A-Z mapped to a-z.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+LETTER = np.zeros(256, bool)
+LETTER[65:91] = LETTER[97:123] = True
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -50,11 +52,12 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def chunk_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def chunk_codes(data: np.ndarray, bounds: np.ndarray, stops: bytes = b"") -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cut texts before each run of white space and number the distinct pieces.
 
     A piece is white space (maybe none) and the word after it (empty at the
-    end of a text), so the pieces of a text join to the text. Returns the code
+    end of a text), so the pieces of a text join to the text. A byte of
+    ``stops`` right after an ASCII letter begins a piece too. Returns the code
     of each piece, the first piece of each text (one more entry at the end),
     and the distinct pieces as a binary array. Work that depends only on a
     piece is then done once per distinct piece of a batch.
@@ -64,6 +67,8 @@ def chunk_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     space = SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
+    if stops:
+        cut[1:-1] |= np.isin(data[1:], list(stops)) & LETTER[data[:-1]]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [

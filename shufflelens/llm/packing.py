@@ -7,12 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shufflelens.llm.batches import chunk_codes, flat_bytes, ragged, slices
+from shufflelens.llm.batches import LOWER, chunk_codes, flat_bytes, ragged, slices
 from shufflelens.llm.bin_completion import pack_sizes
 from shufflelens.session import cut_lineage
 from shufflelens.tables import read_table
@@ -27,30 +28,52 @@ END_ID = 1
 REMEMBERED = 500_000
 
 
-class _Words(dict):
-    """Words (with the white space before them) to their token ids."""
+# Stands between words that are encoded together.
+MARK = "\x01"
+
+
+class _Words:
+    """Token ids of the words met so far."""
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.clear()
+
+    def clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def add(self, words: list[str]) -> None:
+        """Encode new words, many in one call; no token spans the white space around a mark."""
+        plain = [w for w in words if MARK not in w]
+        marked = [w for w in words if MARK in w]
+        joined = [f" {MARK} ".join([*plain[i:i + 1000], ""]) for i in range(0, len(plain), 1000)]
+        encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([*encoded, np.zeros(0, np.uint32)])
+        marks = np.flatnonzero(ids == self.mark)
+        rest = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for w in marked]
+        sizes = np.r_[np.diff(np.r_[-1, marks]) - 1, np.array([len(r) for r in rest], np.int64)]
+        self.places.update(zip([*plain, *marked], range(len(self.places), len(self.places) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids[ids != self.mark], *rest])
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(sizes)]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in one array, and where each text begins.
 
-        The tokenizer drops white space and no token spans it, so each distinct
-        word of a batch is encoded once.
+        The tokenizer ignores case, drops white space and keeps letters apart
+        from full stops and commas, so each distinct word is encoded once. Case
+        counts only in the names of special tokens.
         """
-        codes, firsts, pieces = chunk_codes(*flat_bytes(column))
-        words = pieces.cast(pa.string()).to_pylist()
-        if len(self) > REMEMBERED:
+        data, bounds = flat_bytes(column)
+        codes, firsts, pieces = chunk_codes(data if b"<|" in data.tobytes() else LOWER[data], bounds, b".,")
+        words = pc.ascii_ltrim_whitespace(pieces.cast(pa.string())).to_pylist()
+        if len(self.places) > REMEMBERED:
             self.clear()
-        new = [w for w in words if w not in self]
-        self.update(zip(new, (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)),
-                        strict=True))
-        found = [self[w] for w in words]
-        sizes = np.array([len(ids) for ids in found], np.int64)
-        flat = np.concatenate(found) if found else np.zeros(0, np.uint32)
-        lengths = sizes[codes]
-        return flat[ragged((np.cumsum(sizes) - sizes)[codes], lengths)], np.r_[0, np.cumsum(lengths)][firsts]
+        self.add(list({w for w in words if w not in self.places}))
+        place = np.array([self.places[w] for w in words], np.int64)[codes]
+        lengths = self.ends[place + 1] - self.ends[place]
+        return self.ids[ragged(self.ends[place], lengths)], np.r_[0, np.cumsum(lengths)][firsts]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

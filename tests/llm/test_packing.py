@@ -14,7 +14,7 @@ from shufflelens.llm.packing import TOKENIZER_FILE, pack_documents, read_tokeniz
 
 def test_every_piece_has_its_tokens_and_its_place(spark):
     rng = random.Random(9)
-    marks = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "\x85", "'s", "'LL ", "é", "é", "́", "ΑΣ", "İ", "中文", "12", "...", "Thing",
+    marks = [" ", "  ", "\n", "\t", "\x1c", "\x01", "\xa0", "\x85", "'s", "'LL ", "é", "é", "́", "ΑΣ", "İ", "中文", "12", "...", "Thing",
              " the ", "\U0001f600", "<|startoftext", " "]
     texts = [None, "", " \n "] + ["".join(rng.choice(marks) for _ in range(rng.randint(1, 90))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(5)
