@@ -17,7 +17,13 @@ from shufflelens.tables import read_table
 REPEAT_BYTES = 400
 
 
-def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _whole_characters(body: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with every UTF-8 character that lost a byte gone entirely."""
+    first = np.flatnonzero((body & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.r_[first, len(body)]))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], width: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "_text", 16 << 20):
         data, bounds = flat_bytes(batch.column("_text"))
         copies, spans = batch.column("_copies").to_pylist(), batch.column("_spans").to_pylist()
@@ -33,7 +39,7 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
                 gone = np.cumsum(change[:-1]) > 0
                 pieces.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
                 removed.append(int(gone.sum()))
-                kept.append(body[~gone].tobytes())
+                kept.append(body[~(_whole_characters(body, gone) if as_text else gone)].tobytes())
             else:
                 pieces.append(0)
                 removed.append(0)
@@ -42,27 +48,30 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays(
             [batch.column(n) for n in names] + [
                 pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(pieces, pa.int64()),
-                pa.array(kept, pa.binary())],
+                pa.array(kept, pa.binary()).cast(pa.string()) if as_text else pa.array(kept, pa.binary())],
             [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, width: int = REPEAT_BYTES, **limits) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = REPEAT_BYTES, columns: tuple[str, ...] = ("doc_id",), as_text: bool = False,
+                   **limits) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept``: each text without its repeated passages.
 
     A byte goes if a ``width``-byte string that covers it also starts anywhere
     else, in the same text or another; every occurrence goes. ``kept`` holds
-    the remaining bytes (a cut may split a character). Null texts count as
+    the remaining bytes; a cut may split a character, but with ``as_text`` split
+    characters go and ``kept`` is a string. ``columns`` are returned as well. Null texts count as
     empty; repeated rows are texts like any other; other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
+    texts = docs.select(*columns, F.col("doc_id").alias("_doc"), F.coalesce("text", F.lit("")).alias("_text"))
     keyed = texts.withColumn("_id", F.unhex(F.md5("_text")))
-    marks = repeated_spans(keyed.select(F.col("_id").alias("key"), F.col("doc_id").cast("long").alias("owner"),
+    marks = repeated_spans(keyed.select(F.col("_id").alias("key"), F.col("_doc").cast("long").alias("owner"),
                                         F.col("_text").cast("binary").alias("body")), width, **limits)
     marks = marks.select(F.col("key").alias("_id"), F.col("copies").alias("_copies"), F.col("spans").alias("_spans"))
     marked = attach(keyed, marks, "_id", F.coalesce(F.size("_spans"), F.lit(0)) * 8 + 40)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return marked.select("doc_id", "_text", "_copies", "_spans").mapInArrow(
-        lambda b: _cut(b, width), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in columns)
+    return marked.select(*columns, "_text", "_copies", "_spans").mapInArrow(
+        lambda b: _cut(b, width, as_text),
+        f"{fields}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
 
 
 def remove_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:

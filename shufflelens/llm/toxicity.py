@@ -86,7 +86,11 @@ def _learn_entries(texts: DataFrame) -> list[Entry]:
 
 
 def _fit(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression (bias last), by Newton steps with a small penalty."""
+    """Weights of a logistic regression (bias last), by Newton steps with a small penalty.
+
+    Ten clean texts without hits are added, so without labels nothing is toxic.
+    """
+    features, toxic = np.r_[features, np.zeros((10, features.shape[1]))], np.r_[toxic, np.zeros(10)]
     x = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(x.shape[1])
     penalty = np.r_[np.full(x.shape[1] - 1, 0.1), 1e-3]

@@ -50,4 +50,4 @@ def test_held_out_texts(spark):
 def test_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
-    assert all(0 <= r.score <= 0.5 for r in score_texts(docs, train(empty)).collect())
+    assert all(0 <= r.score < 0.3 for r in score_texts(docs, train(empty)).collect())
