@@ -118,8 +118,7 @@ def _members(batches: Iterator[pa.RecordBatch], words: int, levels) -> Iterator[
         sets = _ranked_sets(batch.column("text"), words, levels.value)
         same = [_vertex(s) == v for s, v in zip(sets, batch.column("vertex").to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("vertex"), batch.column("shared"), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["vertex", "shared", "ngrams"]).filter(pa.array(same, pa.bool_()))
+            [batch.column("vertex"), pa.array([s.tobytes() for s in sets], pa.binary())], ["vertex", "ngrams"]).filter(pa.array(same, pa.bool_()))
 
 
 def _suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
@@ -217,7 +216,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     Equal sets are merged first. In an order with rare n-grams first, linked
     sets share one of their first n-grams (the prefix), so only prefixes are
-    joined. Documents that share a prefix n-gram meet in the group of the
+    joined, and an n-gram counts only for documents with another of like size.
+    Documents that share a prefix n-gram meet in the group of the
     n-gram's hub. A group of over ``members`` documents is split, each part
     with the hub, and only documents not joined to the hub meet the other parts.
     """
@@ -231,18 +231,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = cut_lineage(texts.mapInArrow(lambda b: _signatures(b, words, percent, levels),
                                           f"doc_id {kind}, n long, vertex long, prefix array<long>"))
-    unique = signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least"), F.first("prefix").alias("prefix"))
-    listed = unique.select("vertex", F.posexplode("prefix").alias("place", "ngram"))
-    holders = Window.partitionBy("ngram")
-    hubs = listed.withColumns({"hub": F.min("vertex").over(holders), "last": F.max("vertex").over(holders)})
-    shared = hubs.filter("hub != last").groupBy("vertex").agg(
+    unique = signed.filter("n > 0").groupBy("vertex").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    listed = unique.select("vertex", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "ngram"))
+    by_size = Window.partitionBy("ngram").orderBy("n")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    hubs = listed.withColumns({"hub": F.min("vertex").over(Window.partitionBy("ngram")), "near": F.coalesce(
+        100 * smaller >= percent * F.col("n"), F.lit(False)) | F.coalesce(100 * F.col("n") >= percent * larger, F.lit(False))})
+    shared = hubs.filter("near").groupBy("vertex").agg(
         F.collect_list(F.struct("ngram", "place", "hub")).alias("shared"))
     least = signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least"))
-    wanted = shared.join(least, "vertex")
-    bodies = attach(texts, wanted, F.col("doc_id").eqNullSafe(F.col("least")), F.size("shared") * 24 + 40, "inner")
-    sets = cut_lineage(bodies.select("vertex", "shared", "text").mapInArrow(
-        lambda b: _members(b, words, levels),
-        "vertex long, shared array<struct<ngram:long,place:int,hub:long>>, ngrams binary").dropDuplicates(["vertex"]))
+    shared = cut_lineage(shared)
+    bodies = attach(texts, shared.select("vertex").join(least, "vertex"), F.col("doc_id").eqNullSafe(F.col("least")), F.lit(24), "inner")
+    members = bodies.select("vertex", "text").mapInArrow(lambda b: _members(b, words, levels), "vertex long, ngrams binary")
+    sets = cut_lineage(members.join(shared, "vertex").dropDuplicates(["vertex"]))
 
     grouped = sets.withColumn("hub", F.explode(F.array_distinct("shared.hub")))
     large = grouped.groupBy("hub").count().filter(F.col("count") > members).select(
