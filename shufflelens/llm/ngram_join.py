@@ -242,8 +242,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     least = signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least"))
     shared = cut_lineage(shared)
     bodies = attach(texts, shared.select("vertex").join(least, "vertex"), F.col("doc_id").eqNullSafe(F.col("least")), F.lit(24), "inner")
-    members = bodies.select("vertex", "text").mapInArrow(lambda b: _members(b, words, levels), "vertex long, ngrams binary")
-    sets = cut_lineage(members.join(shared, "vertex").dropDuplicates(["vertex"]))
+    bodied = bodies.select("vertex", "text").mapInArrow(lambda b: _members(b, words, levels), "vertex long, ngrams binary")
+    sets = cut_lineage(bodied.join(shared, "vertex").dropDuplicates(["vertex"]))
 
     grouped = sets.withColumn("hub", F.explode(F.array_distinct("shared.hub")))
     large = grouped.groupBy("hub").count().filter(F.col("count") > members).select(
