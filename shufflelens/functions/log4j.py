@@ -18,7 +18,13 @@ LOG4J_FIELDS = ("time", "level", "thread", "logger", "message")
 # groups joined by U+0001, behind a U+0002 flag that a stripped line can never
 # start with. Lines that hold U+0001 themselves take the slower
 # one-group-at-a-time path, so the split can never shift a field.
-_SEARCH = r"^[\s\S]*?" + LOG4J_PATTERN
+#
+# The start of the grammar is an atomic group: in a line without inner line
+# breaks, a thread that begins at the first possible '[' reaches as far as one
+# that begins later, so a failed search need not try again and takes linear
+# time. Lines with breaks take the slower path too.
+_SEARCH = r"^(?>.*?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) ([^ ]*) \[)(.*)\] ([^ ]*): (.*)$"
+_UNUSUAL = "[\u0001\n\r\u0085\u2028\u2029]"
 _PACKED = "\u0002$1\u0001$2\u0001$3\u0001$4\u0001$5"
 
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS VV"
@@ -44,7 +50,7 @@ def log4j_parts(stripped: Column, packed: Column | None = None) -> Column:
     fast = F.when(packed.startswith("\u0002"), F.split(F.substring(packed, 2, 1 << 30), "\u0001", 5))
     slow = F.when(stripped.rlike(LOG4J_PATTERN),
                   F.array(*[F.regexp_extract(stripped, LOG4J_PATTERN, i + 1) for i in range(5)]))
-    return F.when(F.instr(stripped, "\u0001") > 0, slow).otherwise(fast)
+    return F.when(stripped.rlike(_UNUSUAL), slow).otherwise(fast)
 
 
 def log4j_fields(line: Column) -> Column:

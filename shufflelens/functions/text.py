@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 # An integer field: an optional minus sign and ASCII digits, nothing else.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def strip_controls(c: Column) -> Column:

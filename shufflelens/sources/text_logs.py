@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _path_part(part: Column) -> Column:
+    """A part of a file's address as the name it stands for; a plus sign is itself."""
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+
+
 def read_text_logs(spark: SparkSession, root: str) -> DataFrame:
     """One row per line: path parts, the 1-based line number in its file, and the text.
 
@@ -28,8 +33,8 @@ def read_text_logs(spark: SparkSession, root: str) -> DataFrame:
     parts = F.split(F.col("_path"), "/")
     n = F.size(parts)
     return (ranked.join(offsets, ["_path", "_block"])
-            .select(F.url_decode(F.get(parts, n - 4)).alias("application"),
-                    F.url_decode(F.get(parts, n - 3)).alias("machine"),
-                    F.url_decode(F.get(parts, n - 2)).alias("container"),
-                    F.url_decode(F.get(parts, n - 1)).alias("log_file"),
+            .select(_path_part(F.get(parts, n - 4)).alias("application"),
+                    _path_part(F.get(parts, n - 3)).alias("machine"),
+                    _path_part(F.get(parts, n - 2)).alias("container"),
+                    _path_part(F.get(parts, n - 1)).alias("log_file"),
                     (F.col("_offset") + F.col("_in_split")).alias("line_no"), "line"))

@@ -106,3 +106,22 @@ def test_parsing_plans_no_python(spark):
     df = spark.createDataFrame([("m_1", f"{T} INFO [main] a.B: x")], "machine string, line string")
     plan = with_records(df).withColumn("f", fetch_metrics(F.col("message")))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_hostile_and_odd_lines_parse_in_linear_time(spark):
+    """Lines made up for the test: many times without a logger, and messages that end in unusual line breaks."""
+    import time
+
+    from pyspark.sql import functions as F
+
+    from shufflelens.functions.log4j import log4j_fields
+    from shufflelens.functions.text import to_long
+    stamp = "2026-03-02 10:00:00,000 INFO [x "
+    rows = [(stamp * 16_000,)] + [(f"2026-03-02 10:00:00,000 INFO [t] l: freed{end}",) for end in ("", "\u0085", "\u2028", "\u2029")]
+    lines = spark.createDataFrame(rows, "line string")
+    began = time.time()
+    got = [r.f for r in lines.select(log4j_fields(F.col("line")).alias("f")).collect()]
+    assert time.time() - began < 20
+    assert got[0] is None and [f.message for f in got[1:]] == ["freed"] * 4
+    numbers = spark.createDataFrame([("5",), ("-7",), ("5\r",), ("5\n",)], "t string")
+    assert [r[0] for r in numbers.select(to_long(F.col("t"))).collect()] == [5, -7, None, None]
