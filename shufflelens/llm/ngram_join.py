@@ -113,12 +113,18 @@ def _vertex(ngrams: np.ndarray) -> int:
 
 
 def _members(batches: Iterator[pa.RecordBatch], words: int, levels) -> Iterator[pa.RecordBatch]:
-    """The whole sets of documents that share a rare n-gram with another."""
+    """The whole sets of documents that share a rare n-gram with another, once per task for repeated rows."""
+    seen = set()
     for batch in slices(batches, "text", 4 << 20):
         sets = _ranked_sets(batch.column("text"), words, levels.value)
-        same = [_vertex(s) == v for s, v in zip(sets, batch.column("vertex").to_pylist(), strict=True)]
+        new = []
+        for ngrams, vertex in zip(sets, batch.column("vertex").to_pylist(), strict=True):
+            new.append(vertex not in seen and _vertex(ngrams) == vertex)
+            if new[-1]:
+                seen.add(vertex)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("vertex"), pa.array([s.tobytes() for s in sets], pa.binary())], ["vertex", "ngrams"]).filter(pa.array(same, pa.bool_()))
+            [*(batch.column(c) for c in ("vertex", "hubs", "seats")), pa.array([s.tobytes() for s in sets], pa.binary())],
+            ["vertex", "hubs", "seats", "ngrams"]).filter(pa.array(new, pa.bool_()))
 
 
 def _suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
@@ -128,19 +134,21 @@ def _suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
     return min(a, b) + min(len(one) - a, len(other) - b)
 
 
-def _group_links(hub: int, vertices, shared, sets, probe, percent: int) -> list[tuple[int, int]]:
+def _group_links(hub: int, vertices, hubs, sets, probe, percent: int) -> list[tuple[int, int]]:
     """Links that join the members of one group as all links among them would.
 
     Pairs come from common prefix n-grams and pass the length, positional and
     suffix filters before their sets are compared. A pair belongs to the group
-    of its first common n-gram, and pairs already joined are skipped. With
+    of the least hub that both have, and pairs already joined are skipped. With
     ``probe`` set for some members, only pairs of a probe and another count.
     """
     size = np.array([len(s) for s in sets])
-    per = np.array([len(s) for s in shared])
-    ngram, place, home = (np.concatenate([[e[k] for e in s] for s in shared]).astype(np.int64)
-                          for k in ("ngram", "place", "hub"))
+    per = np.array([_prefix(len(s), percent) for s in sets])
+    ngram = np.concatenate([s[:k] for s, k in zip(sets, per, strict=True)])
+    place = ragged(np.zeros(len(sets), np.int64), per)
     owner = np.repeat(np.arange(len(sets)), per)
+    lower = [h[h < hub] for h in hubs]
+    low_hub, low_owner = np.concatenate(lower), np.repeat(np.arange(len(sets)), [len(h) for h in lower])
     order = np.lexsort((owner, ngram))
     listed = ngram[order]
     begins = np.r_[0, np.cumsum(per)]
@@ -157,7 +165,10 @@ def _group_links(hub: int, vertices, shared, sets, probe, percent: int) -> list[
         entry, source = entry[first], source[first]
         other = owner[entry]
         need = -(-percent * (size[i] + size[other]) // (100 + percent))
-        keep = ((home[entry] == hub) & (part[other] != part[i])
+        elsewhere = np.zeros(len(sets), bool)
+        if len(lower[i]):
+            elsewhere[low_owner[np.isin(low_hub, lower[i])]] = True
+        keep = (~elsewhere[other] & (part[other] != part[i])
                 & (100 * size[other] >= percent * size[i]) & (100 * size[i] >= percent * size[other])
                 & (np.minimum(size[i] - place[source], size[other] - place[entry]) >= need))
         keep &= (probe[other] != probe[i]) & probe[i] if probe.any() else other < i
@@ -181,10 +192,11 @@ def _shard_links(table: pa.Table, percent: int) -> pa.Table:
     rows = table.to_pandas()
     links, apart = [], []
     for (hub, _, parts, _), group in rows.groupby(["hub", "part", "parts", "probes"], sort=False):
+        group = group.drop_duplicates("vertex")
         vertices = group["vertex"].to_numpy()
         sets = [np.frombuffer(b, np.uint64) for b in group["ngrams"]]
         probe = group["probe"].to_numpy(bool)
-        found = _group_links(hub, vertices, list(group["shared"]), sets, probe, percent)
+        found = _group_links(hub, vertices, list(group["hubs"]), sets, probe, percent)
         links += [(hub, a, b) for a, b in found]
         if parts > 1 and not probe.any():
             near = {hub}
@@ -198,10 +210,19 @@ def _shard_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({k: pa.array([row[at] for row in found], pa.int64()) for at, k in enumerate(("hub", "a", "b"))})
 
 
-def _compare(groups: DataFrame, percent: int) -> DataFrame:
-    size = groups.agg(F.sum(F.length("ngrams"))).first()[0] or 0
+def _compare(texts: DataFrame, seats: DataFrame, least: DataFrame, words: int, percent: int, levels) -> DataFrame:
+    """Links of the groups that ``seats`` names; each set goes from its text straight to the groups of its document."""
+    size = seats.agg(F.sum(8 * F.col("n").cast("long"))).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
-    return groups.groupBy(F.pmod(F.xxhash64("hub", "part", "probes"), F.lit(shards)).alias("shard")).applyInArrow(
+    side = seats.groupBy("vertex").agg(
+        F.first("hubs").alias("hubs"), F.collect_list(F.struct("hub", "part", "parts", "probes", "probe")).alias("seats"))
+    found = attach(texts, side.join(least, "vertex"), F.col("doc_id").eqNullSafe(F.col("least")),
+                   24 + 8 * F.size("hubs") + 32 * F.size("seats"), "inner").select("text", "vertex", "hubs", "seats")
+    kinds = {f.name: f.dataType.simpleString() for f in found.schema}
+    sets = found.mapInArrow(lambda b: _members(b, words, levels), ", ".join(
+        f"{c} {kinds[c]}" for c in ("vertex", "hubs", "seats")) + ", ngrams binary")
+    return sets.select("vertex", "hubs", "ngrams", F.inline("seats")).groupBy(
+        F.pmod(F.xxhash64("hub", "part", "probes"), F.lit(shards)).alias("shard")).applyInArrow(
         lambda table: _shard_links(table, percent), "hub long, a long, b long")
 
 
@@ -232,29 +253,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     signed = cut_lineage(texts.mapInArrow(lambda b: _signatures(b, words, percent, levels),
                                           f"doc_id {kind}, n long, vertex long, prefix array<long>"))
     unique = signed.filter("n > 0").groupBy("vertex").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    listed = unique.select("vertex", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "ngram"))
+    listed = unique.select("vertex", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("ngram"))
     by_size = Window.partitionBy("ngram").orderBy("n")
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
-    hubs = listed.withColumns({"hub": F.min("vertex").over(Window.partitionBy("ngram")), "near": F.coalesce(
-        100 * smaller >= percent * F.col("n"), F.lit(False)) | F.coalesce(100 * F.col("n") >= percent * larger, F.lit(False))})
-    shared = hubs.filter("near").groupBy("vertex").agg(
-        F.collect_list(F.struct("ngram", "place", "hub")).alias("shared"))
-    least = signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least"))
-    shared = cut_lineage(shared)
-    bodies = attach(texts, shared.select("vertex").join(least, "vertex"), F.col("doc_id").eqNullSafe(F.col("least")), F.lit(24), "inner")
-    bodied = bodies.select("vertex", "text").mapInArrow(lambda b: _members(b, words, levels), "vertex long, ngrams binary")
-    sets = cut_lineage(bodied.join(shared, "vertex").dropDuplicates(["vertex"]))
-
-    grouped = sets.withColumn("hub", F.explode(F.array_distinct("shared.hub")))
+    near = listed.withColumn("hub", F.min("vertex").over(Window.partitionBy("ngram"))).withColumn("near", F.coalesce(
+        100 * smaller >= percent * F.col("n"), F.lit(False)) | F.coalesce(100 * F.col("n") >= percent * larger, F.lit(False)))
+    met = near.filter("near").groupBy("vertex").agg(F.first("n").alias("n"), F.collect_set("hub").alias("hubs"))
+    grouped = cut_lineage(met).withColumn("hub", F.explode("hubs"))
+    least = cut_lineage(signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least")))
+
     large = grouped.groupBy("hub").count().filter(F.col("count") > members).select(
         "hub", F.ceil(F.col("count") / members).cast("int").alias("parts"))
     parted = attach(grouped, large, "hub", F.lit(16)).withColumn("parts", F.coalesce("parts", F.lit(1)))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     own = F.pmod(F.xxhash64("vertex"), F.col("parts")).cast("int")
-    columns = ["hub", "part", "parts", "probes", "probe", "vertex", "shared", "ngrams"]
+    columns = ["hub", "part", "parts", "probes", "probe", "vertex", "n", "hubs"]
     first = parted.withColumns({"probe": F.lit(False), "probes": F.lit(0)}).withColumn(
         "part", F.explode(F.when(F.col("vertex") == F.col("hub"), every).otherwise(F.array(own)))).select(columns)
-    found = cut_lineage(_compare(first, percent))
+    found = cut_lineage(_compare(texts, first, least, words, percent, levels))
     links = found.filter("b is not null").select("a", "b")
     apart = found.filter("b is null").select("hub", F.col("a").alias("vertex")).distinct()
     left = apart.groupBy("hub").agg(F.ceil(F.count("*") / members).cast("int").alias("blocks"))
@@ -265,7 +281,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
             {"probe": F.lit(True), "probes": block}).withColumn("part", F.explode(every)).filter(F.col("part") != own)
         others = split.withColumns({"probe": F.lit(False), "part": own}).withColumn(
             "probes", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        links = links.union(_compare(cut_lineage(probes.select(columns).union(others.select(columns))), percent).select("a", "b"))
+        seats = cut_lineage(probes.select(columns).union(others.select(columns)))
+        links = links.union(_compare(texts, seats, least, words, percent, levels).select("a", "b"))
 
     joined = connected_components(links, "a", "b").withColumnRenamed("vertex", "_vertex")
     reached = joined.join(least, F.col("_vertex") == F.col("vertex"))
