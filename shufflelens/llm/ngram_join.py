@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shufflelens.llm.batches import LOWER, SPACE, attach, chunk_codes, flat_bytes, ragged, slices
@@ -226,6 +226,17 @@ def _compare(texts: DataFrame, seats: DataFrame, least: DataFrame, words: int, p
         lambda table: _shard_links(table, percent), "hub long, a long, b long")
 
 
+def _may_link(one: Column, other: Column, percent: int) -> Column:
+    """Whether two sets can link, by their sizes ``n`` and numbers of prefix n-grams met elsewhere ``k``.
+
+    Common n-grams lie in both prefixes or beyond the end of one of them.
+    """
+    beyond = F.greatest(*(F.ceil(percent * s["n"] / 100) - 1 for s in (one, other)))
+    return ((one["vertex"] != other["vertex"])
+            & (100 * one["n"] >= percent * other["n"]) & (100 * other["n"] >= percent * one["n"])
+            & ((100 + percent) * (F.least(one["k"], other["k"]) + beyond) >= percent * (one["n"] + other["n"])))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, members: int = MEMBERS) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents joined by links between nearly equal sets of word n-grams.
 
@@ -238,9 +249,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     Equal sets are merged first. In an order with rare n-grams first, linked
     sets share one of their first n-grams (the prefix), so only prefixes are
     joined, and an n-gram counts only for documents with another of like size.
-    Documents that share a prefix n-gram meet in the group of the
-    n-gram's hub. A group of over ``members`` documents is split, each part
-    with the hub, and only documents not joined to the hub meet the other parts.
+    Documents that share a prefix n-gram meet in the group of the n-gram's
+    hub, if their sizes and numbers of shared n-grams leave a link possible. A
+    group of over ``members`` documents is split, each part with the hub, and
+    only documents not joined to the hub meet the other parts.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
@@ -258,13 +270,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     near = listed.withColumn("hub", F.min("vertex").over(Window.partitionBy("ngram"))).withColumn("near", F.coalesce(
         100 * smaller >= percent * F.col("n"), F.lit(False)) | F.coalesce(100 * F.col("n") >= percent * larger, F.lit(False)))
-    met = near.filter("near").groupBy("vertex").agg(F.first("n").alias("n"), F.collect_set("hub").alias("hubs"))
+    met = near.filter("near").groupBy("vertex").agg(
+        F.first("n").cast("long").alias("n"), F.count("*").alias("k"), F.collect_set("hub").alias("hubs"))
     grouped = cut_lineage(met).withColumn("hub", F.explode("hubs"))
     least = cut_lineage(signed.filter("n > 0").groupBy("vertex").agg(F.min("doc_id").alias("least")))
 
     large = grouped.groupBy("hub").count().filter(F.col("count") > members).select(
         "hub", F.ceil(F.col("count") / members).cast("int").alias("parts"))
     parted = attach(grouped, large, "hub", F.lit(16)).withColumn("parts", F.coalesce("parts", F.lit(1)))
+    whole = parted.filter("parts = 1").groupBy("hub").agg(F.collect_list(F.struct("vertex", "n", "k", "hubs")).alias("all"))
+    likely = whole.select("hub", F.inline(F.filter(
+        "all", lambda one: F.exists("all", lambda other: _may_link(one, other, percent)))))
+    parted = cut_lineage(parted.filter("parts > 1").select("hub", "vertex", "n", "k", "hubs", "parts").union(
+        likely.select("hub", "vertex", "n", "k", "hubs", F.lit(1))))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     own = F.pmod(F.xxhash64("vertex"), F.col("parts")).cast("int")
     columns = ["hub", "part", "parts", "probes", "probe", "vertex", "n", "hubs"]
