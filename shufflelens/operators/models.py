@@ -129,6 +129,8 @@ def _cg_effects(pairs: DataFrame, tol: float = 1e-13, max_iter: int = 10_000) ->
         beta = rs_new / rs
         vec = cut_lineage(nxt.select("node", "comp", "x", "r", (F.col("r") + beta * F.col("p")).alias("p")))
         rs = rs_new
+    if rs > stop:
+        raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
     return vec.select("node", "comp", "x")
 
 

@@ -159,8 +159,8 @@ def approx_distinct_fetcher_threads_job(spark: SparkSession, tables_dir: str, rs
 
     HyperLogLog++ estimates every application in one pass; at ``rsd`` 0.015
     it keeps 8192 registers (a relative standard error near 1.2%, so a 5%
-    error is about four standard errors away). Applications whose estimate
-    is small (under 1000) are recounted exactly, so small counts are exact.
+    error is about four standard errors away). A count whose estimate is
+    small (under 1000) is taken again exactly, each column by itself.
     """
     rows = end_to_end_timings(dedupe_lines(log_lines(spark, tables_dir)))
     thread = F.when(F.col("container").isNotNull() & F.col("vertex").isNotNull() & F.col("thread_id").isNotNull(),
@@ -168,10 +168,11 @@ def approx_distinct_fetcher_threads_job(spark: SparkSession, tables_dir: str, rs
     rows = rows.select("application", thread.alias("thread"), "dest").cache()
     est = rows.groupBy("application").agg(F.approx_count_distinct("thread", rsd).alias("t_est"),
                                           F.approx_count_distinct("dest", rsd).alias("s_est"))
-    small = est.filter((F.col("t_est") < 1000) | (F.col("s_est") < 1000)).select("application")
-    exact = rows.join(bounded_broadcast(small), "application", "left_semi").groupBy("application").agg(
-        F.count_distinct("thread").alias("t_exact"), F.count_distinct("dest").alias("s_exact"))
-    out = est.join(exact, "application", "left")
+    out = est
+    for column, estimate, exact in (("thread", "t_est", "t_exact"), ("dest", "s_est", "s_exact")):
+        small = bounded_broadcast(est.filter(F.col(estimate) < 1000).select("application"))
+        out = out.join(rows.join(small, "application", "left_semi").groupBy("application").agg(
+            F.count_distinct(column).alias(exact)), "application", "left")
     return out.select(
         "application",
         F.when(F.col("t_est") < 1000, F.col("t_exact")).otherwise(F.col("t_est")).cast("bigint").alias("threads"),

@@ -33,7 +33,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 ARCHIVE_SCHEMA = ("application string, machine string, container string, log_file string, "
                   "line_no bigint, line string")
@@ -306,78 +305,6 @@ _ARROW_SCHEMA = pa.schema([("application", pa.string()), ("machine", pa.string()
                            ("log_file", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
 
 
-# --- Spark data source ----------------------------------------------------
-
-@dataclass
-class ArchiveBlock(InputPartition):
-    path: str
-    application: str
-    machine: str
-    codec: str
-    offset: int
-    stored: int
-    raw: int
-
-
-def _archive_files(root: str) -> list[tuple[str, str, str]]:
-    """``(path, application, machine)`` of every archive below ``root``."""
-    out = []
-    if "://" in root and not root.startswith("file:"):
-        import pyarrow.fs as pafs
-        fs, inner = pafs.FileSystem.from_uri(root)
-        scheme = root[:root.index("://") + 3]
-        for info in fs.get_file_info(pafs.FileSelector(inner, recursive=True)):
-            rel = os.path.relpath(info.path, inner).split("/")
-            if info.type == pafs.FileType.File and len(rel) == 2:
-                out.append((scheme + info.path, rel[0], rel[1]))
-        return sorted(out)
-    base = root.removeprefix("file:")
-    for app in sorted(os.listdir(base)):
-        folder = os.path.join(base, app)
-        if os.path.isdir(folder):
-            for machine in sorted(os.listdir(folder)):
-                path = os.path.join(folder, machine)
-                if os.path.isfile(path) and not machine.startswith((".", "_")):
-                    out.append((path, app, machine))
-    return out
-
-
-class LogArchiveReader(DataSourceReader):
-    def __init__(self, root: str):
-        self.root = root
-
-    def partitions(self) -> list[ArchiveBlock]:
-        parts = []
-        for path, app, machine in _archive_files(self.root):
-            codec, regions = data_blocks(path)
-            parts += [ArchiveBlock(path, app, machine, codec, r.offset, r.stored, r.raw) for r in regions]
-        return parts
-
-    def read(self, partition: ArchiveBlock) -> Iterator[pa.RecordBatch]:
-        region = Region(partition.offset, partition.stored, partition.raw)
-        yield from read_block(partition.path, partition.application, partition.machine, partition.codec, region)
-
-
-class LogArchiveDataSource(DataSource):
-    """``spark.read.format("log_archive").load(root)``: one row per line of every archive below root.
-
-    A convenience format: its partitions (one per data block) are planned by
-    reading every archive's index in the planning process, which suits
-    modest numbers of archives. :func:`read_log_archives` does the same work
-    with the indexes read by executors.
-    """
-
-    @classmethod
-    def name(cls) -> str:
-        return "log_archive"
-
-    def schema(self) -> str:
-        return ARCHIVE_SCHEMA
-
-    def reader(self, schema) -> LogArchiveReader:
-        return LogArchiveReader(self.options["path"])
-
-
 _BLOCK_SCHEMA = ("path string, application string, machine string, codec string, "
                  "offset bigint, stored bigint, raw bigint")
 
@@ -417,9 +344,11 @@ def _bytes(text: str) -> int:
     return int(text)
 
 
-def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
+def read_log_archives(spark: SparkSession, root: str, application: str | None = None) -> DataFrame:
     """Read every archive ``<root>/<application>/<machine>`` into one row per log line.
 
+    With ``application``, archives of other applications are not opened.
+
     Spark lists the files (their content is not read at listing), executors
     read each file's block index, and the blocks are spread over tasks by
     (file, offset) and decoded there, so neither the listing nor the
@@ -430,6 +359,8 @@ def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path").filter(~F.element_at(F.split("path", "/"), -1).rlike(r"^[._]")))
+    if application is not None:
+        files = files.filter(F.element_at(F.split("path", "/"), -2) == application)
     blocks = files.mapInArrow(_index_archives, _BLOCK_SCHEMA).cache()
     stats = blocks.agg(F.count(F.lit(1)).alias("n"), F.sum("raw").alias("raw")).first()
     if not stats["n"]:
