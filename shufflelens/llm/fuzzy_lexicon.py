@@ -38,8 +38,9 @@ def build_automaton(entries: list[Entry]) -> Automaton:
     """Intersect the trie of all entries with Levenshtein automata of distance one, as one deterministic automaton.
 
     A state is the set of trie nodes that a prefix of a word can have reached,
-    each with the mistakes made so far: a wrong, a missing or an extra letter,
-    never the first one.
+    each with the mistakes made so far: a wrong, a missing or an extra letter, or two
+    neighbours swapped, never the first letter. Between two swapped letters,
+    the one still to come stands in place of the number of mistakes.
     """
     children: list[dict[str, int]] = [{}]
     ends: list[tuple[int, bool] | None] = [None]
@@ -61,25 +62,30 @@ def build_automaton(entries: list[Entry]) -> Automaton:
     for i, letter in enumerate(alphabet, 2):
         symbols[ord(letter)] = i
 
-    def closed(places: set[tuple[int, int]]) -> frozenset:
+    def closed(places: set[tuple[int, int | str]]) -> frozenset:
         missing = {(child, 1) for node, wrong in places if not wrong and node
                    for child in children[node].values() if fuzzy[child]}
         return frozenset(places | missing)
 
     def result(places, stems_only: bool) -> int:
         found = [2 * ends[node][0] + 1 + wrong for node, wrong in places
-                 if ends[node] and (ends[node][1] or not stems_only) and (not wrong or len(entries[ends[node][0]].letters) >= FUZZY_LETTERS)]
+                 if wrong in (0, 1) and ends[node] and (ends[node][1] or not stems_only) and (not wrong or len(entries[ends[node][0]].letters) >= FUZZY_LETTERS)]
         return min(found, key=lambda r: ((r - 1) % 2, r), default=0)
 
     def step(places: frozenset, letter: str | None) -> frozenset:
         after = set()
         for node, wrong in places:
+            if wrong not in (0, 1):
+                after |= {(node, 1)} if letter == wrong else set()
+                continue
             if letter in children[node]:
                 after.add((children[node][letter], wrong))
             if not wrong and node:
                 if fuzzy[node]:
                     after.add((node, 1))
                 after |= {(child, 1) for c, child in children[node].items() if c != letter and fuzzy[child]}
+                after |= {(children[child][letter], c) for c, child in children[node].items()
+                          if c != letter and letter in children[child] and fuzzy[children[child][letter]]}
         return closed(after)
 
     # A state is the set of places and the best stem passed so far; a stem spelled right ends the search.

@@ -38,7 +38,7 @@ class Model(NamedTuple):
 
 
 def _features(column: pa.Array, automaton: Automaton) -> np.ndarray:
-    """For each text: hits spelled right, misspelled, quoted, near another hit, distinct entries, and hits per word."""
+    """For each text: hits, misspelled ones, quoted ones, near another hit, distinct entries, and hits per word."""
     codes, firsts, pieces = chunk_codes(*flat_bytes(column))
     words = [w.strip().lower() for w in pieces.cast(pa.string()).to_pylist()]
     result = match_words(automaton, words) if words else np.zeros(0, np.int32)
@@ -54,17 +54,23 @@ def _features(column: pa.Array, automaton: Automaton) -> np.ndarray:
     n = len(column)
     count = lambda which: np.bincount(row[which], minlength=n)
     length = np.maximum(np.diff(firsts), 1)
-    counts = [count(~wrong & ~quote), count(wrong), count(quote), count(near & ~quote), np.bincount(pairs, minlength=n)]
+    counts = [count(~quote), count(wrong), count(quote), count(near & ~quote), np.bincount(pairs, minlength=n)]
     return np.column_stack([*np.log1p(counts), np.log1p(100 * counts[0] / length)])
 
 
 def _learn_entries(texts: DataFrame) -> list[Entry]:
-    """The words and stems that mark toxic texts best, from ``text, toxic``."""
+    """The words and stems that mark toxic texts best, from ``text, toxic``.
+
+    Whole words stay beside their stems: they are long enough to be found misspelled.
+    """
     words = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) >= 4))
-    stems = [F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.struct(
-        F.substring(w, 1, n).alias("letters"), F.lit(True).alias("stem"))) for n in STEMS]
+
+    def stems_of(n: int) -> Column:
+        stems = F.array_distinct(F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.substring(w, 1, n)))
+        return F.transform(stems, lambda w: F.struct(w.alias("letters"), F.lit(True).alias("stem")))
+
     whole = F.transform(words, lambda w: F.struct(w.alias("letters"), F.lit(False).alias("stem")))
-    seen = texts.select("toxic", F.explode(F.array_distinct(F.concat(whole, *stems))).alias("entry"))
+    seen = texts.select("toxic", F.explode(F.concat(whole, *map(stems_of, STEMS))).alias("entry"))
     total = texts.agg(F.count("*"), F.sum("toxic")).first()
     if not total[1] or total[0] == total[1]:
         return []
@@ -73,15 +79,18 @@ def _learn_entries(texts: DataFrame) -> list[Entry]:
     surprise = 2 * (hits * F.log(hits / n / base) + F.when(n > hits, (n - hits) * F.log((n - hits) / n / (1 - base))).otherwise(0.0))
     best = seen.groupBy("entry").agg(n.alias("n"), hits.alias("hits"), F.when(hits > 0, surprise).otherwise(0.0).alias("surprise")).filter(
         (F.col("surprise") >= SIGNIFICANCE) & (F.col("hits") > 0.5 * F.col("n"))).orderBy(
-        F.desc("surprise"), F.length("entry.letters"), "entry").limit(20 * ENTRIES).collect()
+        F.desc("surprise"), F.desc(F.length("entry.letters")), "entry").limit(20 * ENTRIES).collect()
     chosen: list[Entry] = []
-    stems = set()
+    stems: dict[str, float] = {}
     for row in best:
         letters, stem = row.entry
-        if len(chosen) < ENTRIES and not any(letters[:k] in stems for k in STEMS):
+        # A stem adds nothing to a shorter one, nor to a longer one found in the same texts.
+        covered = stem and (any(letters[:k] in stems for k in STEMS) or any(
+            longer.startswith(letters) and surprise == row.surprise for longer, surprise in stems.items()))
+        if len(chosen) < ENTRIES and not covered:
             chosen.append(Entry(letters, stem))
             if stem:
-                stems.add(letters)
+                stems[letters] = row.surprise
     return chosen
 
 

@@ -7,11 +7,14 @@ from shufflelens.llm.toxicity import score_texts, train
 
 
 def distance(a, b):
-    row = list(range(len(b) + 1))
+    """Edit distance in which two swapped neighbours are one mistake."""
+    earlier, row = [], list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        before, row = row, [i]
+        earlier, before, row = row if i == 1 else before, row, [i]
         for j, y in enumerate(b, 1):
             row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+            if i > 1 and j > 1 and x == b[j - 2] and a[i - 2] == y:
+                row[j] = min(row[j], earlier[j - 2] + 1)
     return row[-1]
 
 
@@ -47,6 +50,24 @@ def test_held_out_texts(spark):
     assert all((r.score >= 0.3) == bool(r.toxic) for r in score_texts(new, model).collect())
 
 
+def test_misspelled_terms(spark):
+    rng = random.Random(13)
+
+    def text(terms):
+        words = ["".join(rng.choice("rstlnaeio") for _ in range(rng.randint(2, 8))) for _ in range(60)]
+        for term in terms:
+            words.insert(rng.randrange(60), term)
+        return " ".join(words)
+
+    terms = ["blorf", "grumpfel", "snorvak"]
+    rows = [(i, text(rng.choices(terms, k=3) if i % 5 == 0 else []), int(i % 5 == 0)) for i in range(700)]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    wrong = ["bl0rf", "bolrf", "bloorf", "grmupfel", "grumpfe", "snorvaak", "sn*rvak"]
+    assert all(match_words(model.automaton, wrong)) and all(match_words(model.automaton, ["grumpfelish", "snorvaks"]) % 2)
+    new = [(i, text(rng.choices(wrong, k=3))) for i in range(50)]
+    assert all(r.score >= 0.3 for r in score_texts(spark.createDataFrame(new, "doc_id long, text string"), model).collect())
+
+
 def test_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
