@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,10 @@ STAND_INS = "*@$!+"
 
 _BREAK, _OTHER = 0, 1
 
+# Letters with digits and stand-ins among them, and letters alone.
+_RUN = re.compile(rf"(?:[^\W_]|[{re.escape(STAND_INS)}])+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+
 
 class Entry(NamedTuple):
     """A lexicon entry; a stem also matches all words that it begins."""
@@ -127,3 +132,28 @@ def match_words(automaton: Automaton, words: list[str]) -> np.ndarray:
         at[active] += 1
         active = active[automaton.alive[state[active]] & (at[active] < stop[active])]
     return automaton.results[state]
+
+
+def find_entries(automaton: Automaton, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many entries each word holds, and their results word by word.
+
+    A word is split at every sign that is no letter. Where none of the letters
+    between digits and stand-ins give an entry spelled right, these signs are
+    taken for letters.
+    """
+    runs, owner, whole = [], [], []
+    for i, word in enumerate(words):
+        for run in [word] if word.isalpha() else _RUN.findall(word):
+            parts = [run] if run.isalpha() else [run, *_LETTERS.findall(run)]
+            runs += parts
+            owner += [i] * len(parts)
+            whole += [len(parts) - 1] + [-1] * (len(parts) - 1)
+    result = match_words(automaton, runs) if runs else np.zeros(0, np.int32)
+    for at in np.flatnonzero(np.array(whole, np.int64) > 0):
+        parts = slice(at + 1, at + 1 + whole[at])
+        if (result[parts] % 2).any():
+            result[at] = 0
+        elif result[at]:
+            result[parts] = 0
+    found = np.flatnonzero(result)
+    return np.bincount(np.array(owner, np.int64)[found], minlength=len(words)), result[found]

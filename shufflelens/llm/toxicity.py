@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shufflelens.llm.batches import chunk_codes, flat_bytes, slices
-from shufflelens.llm.fuzzy_lexicon import Automaton, Entry, build_automaton, match_words
+from shufflelens.llm.batches import chunk_codes, flat_bytes, ragged, slices
+from shufflelens.llm.fuzzy_lexicon import Automaton, Entry, build_automaton, find_entries
 from shufflelens.tables import read_table
 
 # Labelled documents used for training, about (a hash of the id picks them if there are more).
@@ -41,16 +41,18 @@ def _features(column: pa.Array, automaton: Automaton) -> np.ndarray:
     """For each text: hits, misspelled ones, quoted ones, near another hit, distinct entries, and hits per word."""
     codes, firsts, pieces = chunk_codes(*flat_bytes(column))
     words = [w.strip().lower() for w in pieces.cast(pa.string()).to_pylist()]
-    result = match_words(automaton, words) if words else np.zeros(0, np.int32)
+    held, result = find_entries(automaton, words)
     quoted = np.array([w[:1] in QUOTES and w[:1] != "" for w in words], bool)
-    found = np.flatnonzero(result[codes]) if len(codes) else np.zeros(0, np.int64)
+    found = np.flatnonzero(held[codes])
     code = codes[found]
+    hit = result[ragged((np.cumsum(held) - held)[code], held[code])]
+    found = np.repeat(found, held[code])
     row = np.searchsorted(firsts, found, "right") - 1
-    wrong, quote = (result[code] - 1) % 2 == 1, quoted[code]
+    wrong, quote = hit % 2 == 0, quoted[codes[found]]
     near = np.diff(found) <= CONTEXT_WORDS
     near &= np.diff(row) == 0
     near = np.r_[near, False] | np.r_[False, near] if len(found) else near
-    pairs = np.unique(row * (1 << 20) + (result[code] - 1) // 2) >> 20
+    pairs = np.unique(row * (1 << 20) + (hit - 1) // 2) >> 20
     n = len(column)
     count = lambda which: np.bincount(row[which], minlength=n)
     length = np.maximum(np.diff(firsts), 1)

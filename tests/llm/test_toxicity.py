@@ -2,7 +2,7 @@
 
 import random
 
-from shufflelens.llm.fuzzy_lexicon import Entry, build_automaton, match_words
+from shufflelens.llm.fuzzy_lexicon import Entry, build_automaton, find_entries, match_words
 from shufflelens.llm.toxicity import score_texts, train
 
 
@@ -35,6 +35,14 @@ def test_stems_and_stand_ins():
         1, 1, 0, 1, 1, 0, 1]
 
 
+def test_entries_after_a_break_inside_a_word():
+    automaton = build_automaton([Entry("blorf", False), Entry("grum", False)])
+    words = ["you...blorf", "you/bl0rf", "so-grum", "blorf/grum,blorf", "you!grum", "grum!", "bl0rf2", "blorf", "", "...", "a1b"]
+    held, results = find_entries(automaton, words)
+    assert held.tolist() == [1, 1, 1, 3, 1, 1, 0, 1, 0, 0, 0]
+    assert results.tolist() == [1, 2, 3, 1, 3, 1, 3, 3, 1]
+
+
 def test_held_out_texts(spark):
     rng = random.Random(12)
 
