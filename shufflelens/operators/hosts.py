@@ -39,6 +39,27 @@ def resolve_hosts(names: DataFrame, hosts: DataFrame, name_col: str = "name") ->
             .drop("_m"))
 
 
+def with_inventory_host(df: DataFrame, hosts: DataFrame, name_cols: dict[str, str]) -> DataFrame:
+    """Add, for each ``{name column: new column}``, the inventory host that the name stands for, else the name itself.
+
+    Names match as in :func:`resolve_hosts`. Only the inventory is looked up,
+    so the names need not be collected first.
+    """
+    inv = hosts.select(strip_controls(F.col("host")).alias("_host"), F.lower("fqdn").alias("_fqdn"), "ip",
+                       F.struct("added_at", F.col("host_id").cast("bigint")).alias("_age"))
+    for key in ("_host", "_fqdn", "ip"):
+        latest = bounded_broadcast(inv.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+            F.max_by("_host", "_age").alias("_found")))
+        for name, out in name_cols.items():
+            side = latest.select(F.col("_key").alias(f"{out}_key"), F.col("_found").alias(f"{out}{key}"))
+            name_key = F.lower(name) if key == "_fqdn" else F.col(name)
+            df = df.join(side, name_key == F.col(f"{out}_key"), "left").drop(f"{out}_key")
+    for name, out in name_cols.items():
+        ways = [f"{out}_host", f"{out}_fqdn", f"{out}ip"]
+        df = df.withColumn(out, F.coalesce(*ways, name)).drop(*ways)
+    return df
+
+
 def rack_table(names: DataFrame, hosts: DataFrame, name_col: str = "name") -> DataFrame:
     """``name, rack`` for the distinct names: the resolved rack, 'unknown' if null, 'unresolved' if unmatched."""
     resolved = resolve_hosts(names.select(F.col(name_col).alias("name")).distinct(), hosts)

@@ -702,3 +702,38 @@ REFERENCE_SQL.update({
     "shuffle_surface": SHUFFLE_SURFACE_SQL,
     "transfer_graph_components": TRANSFER_GRAPH_COMPONENTS_SQL,
 })
+
+# ---------------------------------------------------------------------------
+# Load of hosts. Every moment is compared with every interval of its host.
+
+_HOST_NAMES = f"""
+names AS (SELECT dest AS name FROM e2e WHERE dest IS NOT NULL UNION SELECT norm_machine FROM records WHERE norm_machine IS NOT NULL),
+{_resolve_cte("names")},
+hosts AS (SELECT n.name, coalesce(r.host, n.name) AS host FROM names n LEFT JOIN resolved r ON r.name = n.name)"""
+
+SERVING_HOST_CONCURRENCY_SQL = f"""
+WITH lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE},
+{_HOST_NAMES},
+t AS (SELECT h.host, ts_ms - time_ms AS s, ts_ms AS e,
+        {{'a': application, 'c': container, 's': src, 'v': vertex, 't': string_split(thread_id, ' ')[1]}} AS fetcher
+      FROM e2e JOIN hosts h ON e2e.dest = h.name WHERE ts_ms IS NOT NULL AND time_ms > 0),
+counts AS (SELECT m.host, m.s, count(DISTINCT t.fetcher) AS n FROM (SELECT DISTINCT host, s FROM t) m
+           JOIN t ON t.host = m.host AND t.s <= m.s AND m.s < t.e GROUP BY ALL),
+peaks AS (SELECT host, max(n) AS peak, arg_min(s, (-n, s)) AS first_at FROM counts GROUP BY host),
+reach AS (SELECT host, s, e, max(e) OVER (PARTITION BY host ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM t),
+busy AS (SELECT host, count(*) AS transfers, sum(greatest(0, e - greatest(s, coalesce(before, s)))) AS busy_ms FROM reach GROUP BY host)
+SELECT host, transfers, peak, first_at, CAST(busy_ms AS BIGINT) FROM busy JOIN peaks USING (host)"""
+
+TRANSFER_PROBLEMS_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM log_lines), {RECORDS_CTE}, {_E2E_CTE}, {_HOST_NAMES},
+p AS (SELECT h.host, ts_ms FROM records JOIN hosts h ON norm_machine = h.name WHERE level IN ('WARN', 'ERROR') AND ts_ms IS NOT NULL),
+t AS (SELECT e2e.*, a.host AS reader, b.host AS server FROM e2e JOIN hosts a ON src = a.name JOIN hosts b ON dest = b.name
+      WHERE ts_ms IS NOT NULL AND time_ms IS NOT NULL)
+SELECT application, container, src, dest, vertex, thread_id, ts_ms, time_ms,
+  (SELECT count(*) FROM p WHERE p.host = reader AND p.ts_ms BETWEEN t.ts_ms - time_ms AND t.ts_ms),
+  (SELECT count(*) FROM p WHERE p.host = server AND p.ts_ms BETWEEN t.ts_ms - time_ms AND t.ts_ms) FROM t"""
+
+REFERENCE_SQL.update({
+    "serving_host_concurrency": SERVING_HOST_CONCURRENCY_SQL,
+    "transfer_problems": TRANSFER_PROBLEMS_SQL,
+})
