@@ -8,6 +8,7 @@ from shufflelens.functions.fetch import (
     fetch_metrics,
     fetch_url,
     shuffle_time,
+    task_attempts,
     url_host,
 )
 
@@ -26,5 +27,6 @@ __all__ = [
     "fetch_metrics",
     "fetch_url",
     "shuffle_time",
+    "task_attempts",
     "url_host",
 ]

@@ -97,3 +97,14 @@ def completed_attempt(message: Column) -> Column:
     """The map attempt of a completion message: text after 'Completed fetch for attempt: ' up to a space."""
     return F.when(message.contains("Completed fetch for attempt: "),
                   F.regexp_extract(message, _ATTEMPT_PATTERN, 1))
+
+
+def task_attempts(line: Column) -> Column:
+    """The distinct task attempt ids, like ``attempt_1772_0002_1_03_000001_0``, that a line names anywhere.
+
+    An id is ``attempt`` and one or more groups of ``_`` and digits, as many as follow.
+    """
+    # Digits and underscores are taken together and cut behind the last full group:
+    # a pattern with a repeated group would need stack space for every one.
+    found = F.regexp_extract_all(line, F.lit(r"attempt_[0-9][0-9_]*"), F.lit(0))
+    return F.array_distinct(F.transform(found, lambda a: F.regexp_replace(a, r"_(?:_.*)?$", "")))

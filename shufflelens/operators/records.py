@@ -24,26 +24,29 @@ def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def with_records(lines: DataFrame, tz: str = "UTC", line_col: str = "line",
-                 machine_col: str = "machine") -> DataFrame:
+                 machine_col: str = "machine", date_col: str | None = None) -> DataFrame:
     """Normalize ``machine`` once and add the parsed fields of ``line``.
 
     Adds ``ts_ms, level, thread, logger, message, vertex, thread_id``, all null
     for lines that do not parse. Row count and other columns are unchanged.
+    With ``date_col``, lines start with the time of day and that column
+    (``yyyy-MM-dd``) has their date; without a date only ``ts_ms`` is null.
     """
+    dated = date_col is None
     # The grammar's groups are materialized once per row; fields are cheap
     # lookups into them.
     parts = F.col("_parts")
     out = (
         materialize(lines, "_pk", F.struct(strip_controls(F.col(line_col)).alias("s"),
-                                           log4j_packed(strip_controls(F.col(line_col))).alias("p")))
-        .withColumn("_parts", log4j_parts(F.col("_pk.s"), F.col("_pk.p")))
+                                           log4j_packed(strip_controls(F.col(line_col)), dated).alias("p")))
+        .withColumn("_parts", log4j_parts(F.col("_pk.s"), F.col("_pk.p"), dated))
         .withColumn(machine_col, normalize_machine(F.col(machine_col)))
         .withColumn("_time", strip_controls(F.get(parts, 0)))
         .withColumn("level", strip_controls(F.get(parts, 1)))
         .withColumn("thread", strip_controls(F.get(parts, 2)))
         .withColumn("logger", strip_controls(F.get(parts, 3)))
         .withColumn("message", strip_controls(F.get(parts, 4)))
-        .withColumn("ts_ms", parse_time_ms(F.col("_time"), tz))
+        .withColumn("ts_ms", parse_time_ms(F.col("_time") if dated else F.concat(date_col, F.lit(" "), "_time"), tz))
         .withColumn("_thr", thread_parts(F.col("thread")))
         .withColumn("vertex", F.col("_thr.vertex"))
         .withColumn("thread_id", F.col("_thr.thread_id"))
@@ -56,3 +59,10 @@ def parse_log_records(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     return with_records(lines, tz).select(
         "application", "machine", "container", "log_file", "line_no", *RECORD_FIELDS
     )
+
+
+def parse_separately_dated_lines(lines: DataFrame, date_col: str = "log_date", line_col: str = "short_line",
+                                 tz: str = "UTC") -> DataFrame:
+    """One typed record per line that carries only a time of day, its date given by ``date_col``."""
+    return with_records(lines, tz, line_col, date_col=date_col).select(
+        "application", "machine", "container", "log_file", "line_no", date_col, *RECORD_FIELDS)

@@ -733,7 +733,25 @@ SELECT application, container, src, dest, vertex, thread_id, ts_ms, time_ms,
   (SELECT count(*) FROM p WHERE p.host = reader AND p.ts_ms BETWEEN t.ts_ms - time_ms AND t.ts_ms),
   (SELECT count(*) FROM p WHERE p.host = server AND p.ts_ms BETWEEN t.ts_ms - time_ms AND t.ts_ms) FROM t"""
 
+ATTEMPT_TRAIL_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE},
+named AS (SELECT *, unnest(list_distinct(regexp_extract_all(line, 'attempt(?:_[0-9]+)+'))) AS attempt FROM records)
+SELECT application, attempt, count(*), count(*) FILTER (WHERE level = 'ERROR'), count(DISTINCT container), count(DISTINCT norm_machine),
+  min(ts_ms), max(ts_ms) FROM named GROUP BY ALL"""
+
+RUN_OVER_RUN_SHUFFLE_SQL = f"""
+WITH state AS ({UPSERT_APPLICATION_STATE_SQL}),
+lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE},
+means AS (SELECT application, count(*) AS n, avg(time_ms) AS m FROM e2e
+          WHERE src IS NOT NULL AND dest IS NOT NULL AND time_ms IS NOT NULL GROUP BY application),
+runs AS (SELECT *, row_number() OVER (PARTITION BY app_name ORDER BY started_at, application) AS r
+         FROM state LEFT JOIN means USING (application) WHERE started_at IS NOT NULL)
+SELECT a.application, a.app_name, a.started_at, coalesce(a.n, 0), a.m, b.application, b.m, CASE WHEN b.m <> 0 THEN a.m / b.m END
+FROM runs a LEFT JOIN runs b ON a.app_name = b.app_name AND a.r = b.r + 1"""
+
 REFERENCE_SQL.update({
     "serving_host_concurrency": SERVING_HOST_CONCURRENCY_SQL,
     "transfer_problems": TRANSFER_PROBLEMS_SQL,
+    "attempt_trail": ATTEMPT_TRAIL_SQL,
+    "run_over_run_shuffle": RUN_OVER_RUN_SHUFFLE_SQL,
 })

@@ -125,3 +125,35 @@ def test_hostile_and_odd_lines_parse_in_linear_time(spark):
     assert got[0] is None and [f.message for f in got[1:]] == ["freed"] * 4
     numbers = spark.createDataFrame([("5",), ("-7",), ("5\r",), ("5\n",)], "t string")
     assert [r[0] for r in numbers.select(to_long(F.col("t"))).collect()] == [5, -7, None, None]
+
+
+def test_lines_with_inner_breaks_equal_the_plain_search(spark):
+    """Random lines, made up for the test, whose pieces often form almost a log line; then hostile long ones."""
+    import random
+    import time
+
+    from pyspark.sql import functions as F
+
+    from shufflelens.functions import LOG4J_PATTERN, strip_controls
+    from shufflelens.functions.log4j import log4j_parts
+    rng = random.Random(1)
+    whole = ["2026-03-02 10:00:00,123 ", "INFO", " [", "t", "] ", "log", ": ", "msg"]
+    pieces = [*whole, "\r", "\n", "\u2028", "\u0085", "\x01", " ", "[", "]", ":", "2026-03-02"]
+    rows = [("".join(rng.choice(pieces) for _ in range(rng.randint(3, 14))),) for _ in range(10_000)]
+    for _ in range(10_000):
+        line = list(whole)
+        for _ in range(rng.randint(1, 4)):
+            line.insert(rng.randrange(len(line) + 1), rng.choice(pieces))
+        rows.append(("".join(line),))
+    line = strip_controls(F.col("line"))
+    plain = F.when(line.rlike(LOG4J_PATTERN), F.array(*[F.regexp_extract(line, LOG4J_PATTERN, i) for i in range(1, 6)]))
+    both = spark.createDataFrame(rows, "line string").select("line", plain.alias("plain"), log4j_parts(line).alias("parts")).cache()
+    assert both.filter("plain is not null and line rlike '[\\\\n\\\\r]'").count() > 100
+    assert both.filter("not (plain <=> parts)").collect() == []
+
+    start = "2026-03-02 10:00:00,123 INFO ["
+    for hostile in (start * 17_000 + "\rx", "\r" + " :" * 250_000, "a\rb" + "] a: " * 100_000, start + "[ " * 250_000 + "\rx] a: b"):
+        one_line = spark.createDataFrame([(hostile,)], "line string")
+        began = time.time()
+        assert one_line.select(log4j_parts(line)).collect()[0][0] is None
+        assert time.time() - began < 5
