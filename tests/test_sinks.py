@@ -146,3 +146,23 @@ def test_stored_mapping_grows_by_inserts_only(spark, folder, workdir):
     want = {(r.id, r.machine) for r in extend_mapping(existing, distinct_machines(lines)).collect()}
     assert before <= after and after == want and again == after
     assert sorted(i for i, _ in after) == list(range(1, len(after) + 1))
+
+
+def test_plots_of_later_runs_keep_machine_ids(spark, workdir):
+    """Two runs on log tables made up for the test; the second has a new machine that sorts first."""
+    import datetime
+
+    from shufflelens.tables import LOG_LINES_SCHEMA
+    freed = "2026-03-02 10:00:00,000 INFO [fetcher [M] #1] l: {}:1 freed by fetcher [M] #1 in {}ms"
+
+    def run(name, rows):
+        folder = os.path.join(workdir, name)
+        spark.createDataFrame([("a", f"{machine}_1", "c", "syslog", i, freed.format(dest, i), datetime.datetime(2026, 3, 2))
+                               for i, (machine, dest) in enumerate(rows)], LOG_LINES_SCHEMA).write.parquet(f"{folder}/log_lines.parquet")
+        table = plotting.plot_timings_job(spark, folder, mapping=os.path.join(workdir, "mapping"))
+        return sorted((r.src_id, r.dest_id, r.time_ms) for r in table.collect())
+
+    assert run("first", [("m2", "m3"), ("m3", "m2")]) == [(1, 2, 0), (2, 1, 1)]
+    assert run("second", [("m1", "m3"), ("m3", "m2"), ("m3", "m1")]) == [(2, 1, 1), (2, 3, 2), (3, 2, 0)]
+    mapping = read_csv(spark, os.path.join(workdir, "mapping"), "id int, machine string")
+    assert sorted(tuple(r) for r in mapping.collect()) == [(1, "m2"), (2, "m3"), (3, "m1")]
