@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,14 @@ LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = True
 
 
+def release_memory() -> None:
+    """Give memory that finished batches left free back to the system: Python workers live on from stage to stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Split batches so that ``column`` holds about ``max_bytes`` per slice; a longer text is a slice of its own."""
     for batch in batches:
@@ -37,6 +46,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> It
             stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shufflelens.llm.batches import LOWER, SPACE, attach, chunk_codes, flat_bytes, ragged, slices
+from shufflelens.llm.batches import LOWER, SPACE, attach, chunk_codes, flat_bytes, ragged, release_memory, slices
 from shufflelens.operators.graph import connected_components
 from shufflelens.session import cut_lineage
 from shufflelens.tables import read_table
@@ -24,6 +24,9 @@ PERCENT = 80
 COUNTERS = 1 << 21
 COUNTER_ROW = 1 << 15
 
+# Input tasks whose counters are added up by one group.
+ADDED_TASKS = 1024
+
 # Documents compared in one go, and bytes of their n-grams dealt to one task, about.
 MEMBERS = 1024
 SHARD_BYTES = 8 << 20
@@ -189,6 +192,7 @@ def _group_links(hub: int, vertices, hubs, sets, probe, percent: int) -> list[tu
 
 def _shard_links(table: pa.Table, percent: int) -> pa.Table:
     """Links of all groups of a shard; a member that a split group leaves apart from its hub is linked to null."""
+    release_memory()
     rows = table.to_pandas()
     links, apart = [], []
     for (hub, _, parts, _), group in rows.groupby(["hub", "part", "parts", "probes"], sort=False):
@@ -256,8 +260,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    counted = texts.select("text").mapInArrow(lambda b: _count(b, words), "part int, counts binary").groupBy(
-        "part").applyInArrow(_add, "part int, counts binary").collect()
+    counts_type = "part int, counts binary"
+    # Tasks are added up in two levels, so no group meets the tables of all of them.
+    counted = texts.select("text").mapInArrow(lambda b: _count(b, words), counts_type).groupBy(
+        "part", F.floor(F.spark_partition_id() / ADDED_TASKS)).applyInArrow(_add, counts_type).groupBy(
+        "part").applyInArrow(_add, counts_type).collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.uint32) for r in sorted(counted, key=lambda r: r.part)] or [
         np.zeros(COUNTERS, np.uint32)])
     levels = spark.sparkContext.broadcast((np.log2(counts + 1.0) * 1024).astype(np.uint16))

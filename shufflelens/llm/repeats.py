@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shufflelens.llm.batches import attach, flat_bytes, ragged, slices
+from shufflelens.llm.batches import attach, flat_bytes, ragged, release_memory, slices
 from shufflelens.llm.suffix_arrays import common_prefixes, suffix_array
 from shufflelens.session import cut_lineage
 
@@ -132,6 +132,7 @@ def _spans(row: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray,
 
 def _shard_spans(table: pa.Table, width: int) -> pa.Table:
     """Spans of one shard covered by windows that occur twice or more in it."""
+    release_memory()
     table = table.combine_chunks()
     column = table.column("passage")
     data, bounds = flat_bytes(column.chunk(0) if column.num_chunks else pa.array([], pa.binary()))
