@@ -49,13 +49,21 @@ def match_spans(text: Column, pattern: str, accept: Callable[[Column], Column] |
     ``pattern`` must not match the empty string. ``accept`` drops matches; a
     dropped match still uses up its characters.
     """
-    hits = let(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
-                        F.split(text, pattern, -1).alias("gaps")), lambda s: F.aggregate(
-        F.arrays_zip(s["hits"], F.slice(s["gaps"], 1, F.size(s["hits"])).alias("gaps")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans")),
-        lambda state, hit: let(state["at"] + F.length(hit["gaps"]), lambda start: F.struct(
-            (start + F.length(hit["hits"])).alias("at"),
-            F.concat(state["spans"], F.array(F.struct(
-                start.alias("start"), (start + F.length(hit["hits"])).alias("end"), hit["hits"].alias("found")))).alias("spans"))),
-        lambda state: state["spans"]))
+    spans = "array<struct<start:int,end:int,found:string>>"
+
+    def add(state: Column, hit: Column) -> Column:
+        return let(state["at"] + F.length(hit["gaps"]), lambda start: let(start + F.length(hit["hits"]), lambda end: F.struct(
+            end.alias("at"), F.concat(state["spans"], F.array(F.struct(
+                start.alias("start"), end.alias("end"), hit["hits"].alias("found")))).alias("spans"))))
+
+    def add_block(state: Column, block: Column) -> Column:
+        # Appending copies a list, so matches go to short lists first and those to a list of lists.
+        return let(F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast(spans).alias("spans")), add), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["spans"], F.array(done["spans"])).alias("spans")))
+
+    pairs = let(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern, -1).alias("gaps")),
+                lambda s: F.arrays_zip(s["hits"], F.slice(s["gaps"], 1, F.size(s["hits"])).alias("gaps")))
+    hits = let(pairs, lambda p: F.aggregate(
+        F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / 256).cast("int")), lambda i: F.slice(p, i * 256 + 1, F.lit(256))),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("spans")), add_block, lambda state: F.flatten(state["spans"])))
     return F.filter(hits, lambda s: accept(s["found"])) if accept else hits

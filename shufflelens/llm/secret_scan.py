@@ -25,18 +25,24 @@ FORMATS = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 
-# Least bits per character of some window, by the narrowest class that holds the whole string.
+# Least bits per character of some window, by the narrowest class that holds the whole string: about what 19 of 20
+# random strings of that class reach. Long words come near to lower-case letters, and words joined by signs to more,
+# so these need more or do not count.
 CLASS_BITS = (
-    (r"^[0-9]+$", float("inf")),
-    (r"^[0-9a-fA-F]+$", 3.2),
+    (r"^[0-9]+$", 2.65),
+    (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.02),
+    (r"^[A-Z]?[a-z]+$", 3.62),
+    (r"^[a-z0-9]+$", 3.54),
+    (r"^[A-Za-z]+$", 3.71),
     (r"^[A-Za-z+/_=-]+$", float("inf")),
-    (r"", 3.9),
+    (r"^[a-z0-9+/_=-]+$", 3.9),
+    (r"", 3.7),
 )
 
 # Random-looking strings that are no secrets: UUIDs, paths, runs of the alphabet or of digits.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z_-]+/)+[A-Za-z0-9_-]*$",
+    r"^/?[A-Za-z_-][A-Za-z/_-]*/[A-Za-z0-9_-]*$",
     r"(?i)abcdefgh|01234567|12345678|example",
 )
 
@@ -48,26 +54,26 @@ def peak_entropy(string: Column, window: int = WINDOW) -> Column:
     enters and of the one that leaves change its sum of ``n * log2(n)``.
     """
     weights = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(window + 2)])
-    count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
     gain = lambda n: F.get(weights, n + 1) - F.get(weights, n)
 
-    def slide(state: Column, i: Column) -> Column:
-        inner = F.substring(string, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        leaving = F.when(i > window, gain(count(inner, F.substring(string, i - window, 1)))).otherwise(0.0)
-        entering = gain(count(inner, F.substring(string, i, 1)))
-        return let(state["sum"] - leaving + entering, lambda total: F.struct(
+    def slide(chars: Column, state: Column, i: Column) -> Column:
+        inner = F.slice(chars, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
+        count = lambda char: F.size(F.filter(inner, lambda c: c == char))
+        leaving = F.when(i > window, gain(count(F.get(chars, i - window - 1)))).otherwise(0.0)
+        return let(state["sum"] - leaving + gain(count(F.get(chars, i - 1))), lambda total: F.struct(
             total.alias("sum"), F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least")))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)),
-                       F.struct(F.lit(0.0).alias("sum"), F.lit(window * log2(window)).alias("least")), slide,
-                       lambda state: log2(window) - state["least"] / window)
+    # Characters are looked up in an array: finding them by position in the string would take longer the longer it is.
+    return let(F.split(string, ""), lambda chars: F.aggregate(
+        F.sequence(F.lit(1), F.length(string)), F.struct(F.lit(0.0).alias("sum"), F.lit(window * log2(window)).alias("least")),
+        lambda state, i: slide(chars, state, i), lambda state: log2(window) - state["least"] / window))
 
 
 def _looks_random(found: Column) -> Column:
     needed = reduce(lambda rest, rule: F.when(found.rlike(rule[0]), rule[1]).otherwise(rest), reversed(CLASS_BITS[:-1]),
                     F.lit(CLASS_BITS[-1][1]))
     allowed = reduce(or_, [found.rlike(p) for p in ALLOWED])
-    return F.when(found.rlike("[0-9]") & found.rlike("[A-Za-z]") & ~allowed, peak_entropy(found) >= needed).otherwise(False)
+    return F.when((needed < float("inf")) & ~allowed, peak_entropy(found) >= needed).otherwise(False)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

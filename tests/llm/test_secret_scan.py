@@ -53,3 +53,26 @@ def test_random_strings_and_odd_rows(spark):
     rows = {r.doc_id: (len(r.known), [(s.start, s.end) for s in r.random]) for r in find_secrets(docs).collect()}
     assert rows == {0: (0, [(4, 24)]), 1: (0, []), 2: (0, []), 3: (0, []), 4: (1, []), 5: (0, [])}
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def test_random_strings_of_every_alphabet_are_found(spark):
+    rng = random.Random(6)
+    digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = [digits, digits + "abcdef", lower + digits, lower + upper, lower + upper + digits, lower + upper + digits + "+/"]
+    rows = [(a, n, "".join(rng.choice(alphabets[a]) for _ in range(n))) for a in range(len(alphabets)) for n in (20, 24, 32) for _ in range(300)]
+    found = find_secrets(spark.createDataFrame([(i, f"see {s} ") for i, (_, _, s) in enumerate(rows)], "doc_id long, text string"))
+    hits = Counter(rows[r.doc_id][:2] for r in found.filter("size(known) + size(random) > 0").collect())
+    assert len(hits) == 18 and min(hits.values()) >= 270
+
+
+def test_very_long_unbroken_texts(spark):
+    """Texts made up for the test, of a megabyte each; each takes seconds at most."""
+    import time
+    rng = random.Random(7)
+    chars = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts = ["".join(rng.choices(chars, k=1_000_000)), "ab/" * 333_000 + "1", "a" * 1_000_000, "password=" * 110_000, "token=12345678 " * 60_000]
+    for text, expected in zip(texts, (1, 0, 0, 0, 60_000), strict=True):
+        began = time.time()
+        row = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).selectExpr("size(known) + size(random) n").first()
+        took = time.time() - began
+        assert row.n >= expected and took < 30, (text[:20], row.n, took)
