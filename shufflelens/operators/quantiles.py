@@ -84,3 +84,10 @@ def rank_quantile(numerator: int, denominator: int = 100) -> Column:
     """Rank ``ceil(q * n)`` (at least 1) for ``q = numerator / denominator``, in integers."""
     n = F.col("_n")
     return F.greatest(F.lit(1), F.floor((n * numerator + (denominator - 1)) / denominator))
+
+
+def medians(df: DataFrame, value_col: str, by: Sequence[str]) -> DataFrame:
+    """``by, median`` of each group: the middle value, or the mean of the middle two."""
+    n = F.col("_n")
+    return values_at_ranks(df, value_col, by, {"_lo": F.floor((n + 1) / 2), "_hi": F.floor(n / 2) + 1}).select(
+        *by, ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shufflelens.functions import epoch_ms, normalize_machine
+from shufflelens.functions import epoch_ms, mask_digits, normalize_machine
 from shufflelens.operators.filters import dedupe_lines
 from shufflelens.operators.hosts import rack_of
 from shufflelens.operators.quantiles import rank_quantile, values_at_ranks
 from shufflelens.operators.records import with_records
+from shufflelens.session import cut_lineage
 from shufflelens.tables import log_lines, read_table
 
 ONE_HOUR_MS = 3_600_000
@@ -165,3 +166,31 @@ def fetch_failures_by_link_job(spark: SparkSession, tables_dir: str) -> DataFram
     dest = F.regexp_extract(F.col("message"), "^" + prefix + "([^:, ]*)", 1)
     return rec.groupBy("application", F.col("machine").alias("src"), dest.alias("dest")).agg(
         F.count(F.lit(1)).alias("failures"), F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))
+
+
+def unusual_containers(records: DataFrame) -> DataFrame:
+    """How far each container's mix of log messages is from that of its application, per log file.
+
+    Messages are of one kind if they have the same logger, level and text but
+    for its numbers. ``divergence`` is the relative entropy of the container's
+    kinds to those of all containers that wrote such a file, itself included;
+    ``own_lines`` counts its lines of kinds that no other of them logged.
+    """
+    group, kind = ["application", "log_file"], ["logger", "level", "template"]
+    counts = records.filter(F.col("container").isNotNull() & F.col("level").isNotNull()).groupBy(
+        *group, "container", "logger", "level", mask_digits(F.col("message")).alias("template")).agg(F.count("*").alias("n"))
+    counts = cut_lineage(counts)
+    usual = counts.groupBy(*group, *kind).agg(F.sum("n").alias("of_kind"), F.count("*").alias("containers"))
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("of_group"))
+    whole = F.sum("n").over(Window.partitionBy(*group, "container"))
+    shares = counts.withColumn("of_container", whole).join(usual, [*group, *kind]).join(totals, group)
+    # Whole numbers up to the last division: equal shares give exactly 1, and so 0.
+    ratio = F.col("n") * F.col("of_group").cast("double") / (F.col("of_kind") * F.col("of_container").cast("double"))
+    return shares.groupBy(*group, "container").agg(
+        F.sum("n").alias("lines"), F.count("*").alias("kinds"), F.sum(F.when(F.col("containers") == 1, F.col("n")).otherwise(0)).alias("own_lines"),
+        F.greatest(F.lit(0.0), F.sum(F.col("n") / F.col("of_container") * F.log(ratio))).alias("divergence"))
+
+
+def unusual_containers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Containers that logged something else than their application's others."""
+    return unusual_containers(distinct_records(spark, tables_dir))

@@ -12,7 +12,7 @@ from shufflelens.operators.hosts import rack_of, rack_table, resolve_hosts
 from shufflelens.operators.joins import bounded_broadcast
 from shufflelens.operators.machines import distinct_machines
 from shufflelens.operators.models import additive_effects_by_size
-from shufflelens.operators.quantiles import values_at_ranks
+from shufflelens.operators.quantiles import medians
 from shufflelens.tables import log_lines, read_table
 
 
@@ -67,19 +67,50 @@ def link_means(links: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transfers"), F.avg("time_ms").alias("mean_ms"))
 
 
-def _median(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    n = F.col("_n")
-    return values_at_ranks(df, value, by, {"_lo": F.floor((n + 1) / 2), "_hi": F.floor(n / 2) + 1}).select(
-        *by, ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
+# Width of the stretches of time in which the sums behind a link's trend are taken.
+TREND_BLOCK_MS = 3_600_000
+
+
+def link_time_trend(links: DataFrame) -> DataFrame:
+    """Per application and link, the least-squares slope of ``time_ms`` over ``ts_ms``, in milliseconds per hour.
+
+    Sums are taken within stretches of time and moved to the link's first
+    moment, in whole numbers: times since 1970 would swamp transfers that lie
+    milliseconds apart. The slope is null where all transfers share one moment.
+    """
+    link = ["application", "src", "dest"]
+    whole = lambda c: c.cast("decimal(38,0)")
+    block = F.floor(F.col("ts_ms") / TREND_BLOCK_MS)
+    at, y = F.col("ts_ms") - F.col("_block") * TREND_BLOCK_MS, F.col("time_ms")
+    blocks = links.withColumn("_block", block).groupBy(*link, "_block").agg(
+        F.count("*").alias("n"), F.sum(at).alias("t"), F.sum(whole(y)).alias("y"), F.sum(at.cast("decimal(10,0)") * at.cast("decimal(10,0)")).alias("tt"),
+        F.sum(at.cast("decimal(10,0)") * y.cast("decimal(19,0)")).alias("ty"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"),
+        F.min(y).alias("least"), F.max(y).alias("most"))
+    moved = whole(F.col("_block") * TREND_BLOCK_MS - F.min("first").over(Window.partitionBy(*link)))
+    n, t, ys = (whole(F.col(c)) for c in ("n", "t", "y"))
+    sums = blocks.withColumn("d", moved).groupBy(*link).agg(
+        F.sum("n").alias("n"), F.sum(t + n * F.col("d")).cast("double").alias("t"), F.sum("y").cast("double").alias("y"),
+        F.sum(whole(F.col("tt")) + 2 * F.col("d") * t + n * F.col("d") * F.col("d")).cast("double").alias("tt"),
+        F.sum(whole(F.col("ty")) + F.col("d") * ys).cast("double").alias("ty"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("least").alias("least"), F.max("most").alias("most"))
+    slope = (F.col("ty") - F.col("t") * F.col("y") / F.col("n")) / (F.col("tt") - F.col("t") * F.col("t") / F.col("n"))
+    return sums.select(*link, F.col("n").alias("transfers"), (F.col("y") / F.col("n")).alias("mean_ms"), F.col("first").alias("first_ts_ms"),
+                       F.col("last").alias("last_ts_ms"), F.when(F.col("first") < F.col("last"), F.when(
+                           F.col("least") == F.col("most"), 0.0).otherwise(slope * 3_600_000)).alias("slope_ms_per_hour"))
+
+
+def link_time_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that got slower, or faster, while their application ran."""
+    return link_time_trend(_links(spark, tables_dir).filter(F.col("ts_ms").isNotNull()))
 
 
 def link_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links whose mean time is far above the application's other links (robust z > 3.5)."""
     means = link_means(_links(spark, tables_dir)).cache()
-    med = _median(means, "mean_ms", ["application"]).withColumnRenamed("median", "_m")
+    med = medians(means, "mean_ms", ["application"]).withColumnRenamed("median", "_m")
     dev = means.join(bounded_broadcast(med), "application").withColumn(
         "_dev", F.abs(F.col("mean_ms") - F.col("_m")))
-    mad = _median(dev, "_dev", ["application"]).withColumnRenamed("median", "_mad")
+    mad = medians(dev, "_dev", ["application"]).withColumnRenamed("median", "_mad")
     out = dev.join(bounded_broadcast(mad), "application")
     z = F.when(F.col("_mad") != 0, (F.col("mean_ms") - F.col("_m")) / (F.lit(1.4826) * F.col("_mad")))
     return out.select("application", "src", "dest", "transfers", "mean_ms", z.alias("z"),

@@ -749,7 +749,48 @@ runs AS (SELECT *, row_number() OVER (PARTITION BY app_name ORDER BY started_at,
 SELECT a.application, a.app_name, a.started_at, coalesce(a.n, 0), a.m, b.application, b.m, CASE WHEN b.m <> 0 THEN a.m / b.m END
 FROM runs a LEFT JOIN runs b ON a.app_name = b.app_name AND a.r = b.r + 1"""
 
+LINK_TIME_TREND_SQL = _LINKS + """,
+d AS (SELECT *, (ts_ms - min(ts_ms) OVER (PARTITION BY application, src, dest)) / 3600000.0 AS h FROM links WHERE ts_ms IS NOT NULL)
+SELECT application, src, dest, count(*), avg(time_ms), min(ts_ms), max(ts_ms),
+  CASE WHEN min(ts_ms) < max(ts_ms) THEN regr_slope(time_ms, h) END FROM d GROUP BY ALL"""
+
+STRAGGLER_FETCHERS_SQL = f"""
+WITH {_FETCH_DISTINCT}, {_FETCH_CTES},
+t AS (SELECT application, container, src, vertex, string_split(thread_id, ' ')[1] AS fetcher, count(*) AS n, sum(time_taken) AS busy
+      FROM completions WHERE container IS NOT NULL AND vertex IS NOT NULL AND thread_id IS NOT NULL AND time_taken IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, median(busy) OVER (PARTITION BY application, vertex) AS mid FROM t)
+SELECT application, container, src, vertex, fetcher, n, CAST(busy AS BIGINT), CAST(mid AS DOUBLE) FROM m WHERE busy > 3 * mid"""
+
+UNUSUAL_CONTAINERS_SQL = f"""
+WITH {_DISTINCT}, {RECORDS_CTE},
+k AS (SELECT application, log_file, container, {{'l': logger, 'v': level, 't': regexp_replace(message, '[0-9]+', '#', 'g')}} AS kind, count(*) AS n
+      FROM records WHERE container IS NOT NULL AND level IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY application, log_file, container) AS p,
+        sum(n) OVER (PARTITION BY application, log_file, kind) / sum(n) OVER (PARTITION BY application, log_file) AS q,
+        count(*) OVER (PARTITION BY application, log_file, kind) AS c FROM k)
+SELECT application, log_file, container, CAST(sum(n) AS BIGINT), count(*), CAST(coalesce(sum(n) FILTER (WHERE c = 1), 0) AS BIGINT),
+  greatest(0, sum(p * ln(p / q))) FROM s GROUP BY ALL"""
+
+APPLICATION_TIME_BREAKDOWN_SQL = f"""
+WITH state AS (SELECT application, epoch_ms(started_at) AS s, epoch_ms(finished_at) AS e FROM ({UPSERT_APPLICATION_STATE_SQL})),
+first AS (SELECT application, epoch_ms(min(reported_at)) AS r FROM app_reports GROUP BY application),
+runs AS (SELECT application, s AS began, e AS ended FROM state WHERE e > s), lines AS (SELECT * FROM log_lines), {RECORDS_CTE}, {_E2E_CTE},
+i AS (SELECT application, greatest(ts_ms - time_ms, began) AS a, least(ts_ms, ended) AS b FROM e2e JOIN runs USING (application)
+      WHERE dest IS NOT NULL AND time_ms > 0 AND ts_ms IS NOT NULL),
+reach AS (SELECT *, max(b) OVER (PARTITION BY application ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM i WHERE a < b),
+busy AS (SELECT application, CAST(sum(greatest(0, b - greatest(a, coalesce(before, a)))) AS BIGINT) AS ms FROM reach GROUP BY application),
+m AS (SELECT application, ts_ms AS at_ms FROM records JOIN runs USING (application) WHERE ts_ms BETWEEN began AND ended
+      UNION SELECT application, began FROM runs UNION SELECT application, ended FROM runs),
+g AS (SELECT application, at_ms, lead(at_ms) OVER (PARTITION BY application ORDER BY at_ms) - at_ms AS gap FROM m),
+silent AS (SELECT application, max(gap) AS gap, arg_min(at_ms, (-gap, at_ms)) AS since FROM g WHERE gap IS NOT NULL GROUP BY application)
+SELECT state.application, s - r, CASE WHEN e > s THEN e - s END, CASE WHEN e > s THEN coalesce(busy.ms, 0) END, silent.gap, silent.since
+FROM state JOIN first USING (application) LEFT JOIN busy USING (application) LEFT JOIN silent USING (application)"""
+
 REFERENCE_SQL.update({
+    "link_time_trend": LINK_TIME_TREND_SQL,
+    "straggler_fetchers": STRAGGLER_FETCHERS_SQL,
+    "unusual_containers": UNUSUAL_CONTAINERS_SQL,
+    "application_time_breakdown": APPLICATION_TIME_BREAKDOWN_SQL,
     "serving_host_concurrency": SERVING_HOST_CONCURRENCY_SQL,
     "transfer_problems": TRANSFER_PROBLEMS_SQL,
     "attempt_trail": ATTEMPT_TRAIL_SQL,
