@@ -32,7 +32,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_CANDIDATE = re.compile(r"[^\s@<>()\",;]*@[^\s@<>()\",;]+|\+?[0-9](?:[\x20().-]{0,3}[0-9])+")
+# The part before an @ is tried only where such a part can begin, so a long run without one is read once.
+_CANDIDATE = re.compile(r"(?:(?<![^\s@<>()\",;])[^\s@<>()\",;]+)?@[^\s@<>()\",;]+|\+?[0-9](?:[\x20().-]{0,3}[0-9])+")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -103,14 +104,25 @@ def _nodes(text: str, spans: list[Span]) -> list[Node]:
 
 
 def _links(nodes: list[Node]) -> list[tuple[int, int, int]]:
-    """Pairs of nodes: neighbours in the chain (0), and each node with the last similar one however far back (1)."""
-    links, last = [], {}
+    """Pairs of nodes: neighbours in the chain (0), and similar ones however far apart (1).
+
+    A node is linked to the last similar one of a known kind, else to the next;
+    only where none is known, to the last similar one. So each of many damaged
+    repeats hears from the intact string itself.
+    """
+    links: list[tuple[int, int, int]] = []
+    known: dict[str, int] = {}
+    for i, node in enumerate(nodes):
+        if node.kind >= 0:
+            known.setdefault(node.key, i)
+    last: dict[str, int] = dict(known)
     for i, node in enumerate(nodes):
         if i and node.start - nodes[i - 1].end <= CHAIN_CHARS:
             links.append((i - 1, i, 0))
-        if node.key and node.key in last:
+        if node.key and last.get(node.key, i) != i:
             links.append((last[node.key], i, 1))
-        last[node.key] = i
+        if node.kind >= 0 or node.key not in known:
+            last[node.key] = i
     return links
 
 
@@ -153,8 +165,10 @@ def infer(nodes: list[Node], field: Field, rounds: int = 30) -> np.ndarray:
     between = field.links[np.r_[links[:, 2], links[:, 2]]]
     back = np.r_[np.arange(len(links)) + len(links), np.arange(len(links))]
     messages = np.full((len(source), labels), 1 / labels)
+    # What is known stays known, however many undecided neighbours speak against it.
+    local = np.where(own > 0, np.log(np.maximum(own, 1e-300)), -1e9)
     for _ in range(rounds):
-        logs = np.log(own + 1e-12)
+        logs = local.copy()
         np.add.at(logs, target, np.log(messages))
         out = logs[source] - np.log(messages[back])
         out = np.exp(out - out.max(1, keepdims=True))
@@ -163,7 +177,7 @@ def infer(nodes: list[Node], field: Field, rounds: int = 30) -> np.ndarray:
         messages = (messages + new) / 2
         if change < 1e-4:
             break
-    logs = np.log(own + 1e-12)
+    logs = local.copy()
     np.add.at(logs, target, np.log(messages))
     return _normal(np.exp(logs - logs.max(1, keepdims=True)))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,10 +149,11 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """
     kept = [f for f in docs.schema.fields if f.name != "score"]
     names = [f.name for f in kept]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # As bytes that hold the classes too: workers may have no copy of this package.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, automaton, weights = shared.value
+        _, automaton, weights = pickle.loads(shared.value)
         for batch in slices(batches, "text", 8 << 20):
             z = _features(batch.column("text"), automaton) @ weights[:-1] + weights[-1]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], [*names, "score"])

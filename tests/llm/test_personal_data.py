@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from shufflelens.llm.personal_data import Span, added_spans, find_personal_data, known_spans, make_field, mask_personal_data, train
 
@@ -41,6 +42,26 @@ def test_damaged_repeat_is_found_and_lone_numbers_are_not():
     assert added_spans(text, known_spans(text), field) == [Span(3, start, start + 12)]
 
 
+def test_all_damaged_repeats_are_found():
+    field = make_field({("+11", 3, -1): 50, ("10", 3, -1): 5, ("16", 2, -1): 50, ("1", 3, 3): 20})
+    for repeats in (5, 20, 80):
+        damaged = ("word " * 60 + "068 555 2748. ") * repeats
+        for text in (f"Call +1 (068) 555-2748. {damaged}", f"{damaged} Call +1 (068) 555-2748."):
+            found = added_spans(text, known_spans(text), field)
+            assert [text[s.start:s.end] for s in found] == ["068 555 2748"] * repeats and {s.kind for s in found} == {3}
+
+
+def test_very_long_unbroken_texts():
+    field = make_field({("+11", 3, -1): 50, ("1", 3, 3): 20})
+    rng = random.Random(2)
+    chars = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    for long in ("a" * 1_000_000, "".join(rng.choices(chars, k=1_000_000)), "1a" * 500_000, "a.b" * 300_000 + "@", "@" * 1_000_000):
+        text = f"Call +1 (068) 555-2748 {long}"
+        began = time.time()
+        added_spans(text, known_spans(text), field)
+        assert time.time() - began < 20, long[:10]
+
+
 def test_odd_rows_and_masking(spark):
     rows = [(1, "mail a.b@c.example or 10.0.0.1", "x"), (1, None, "x"), (None, "", "y"), (2, "nothing", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, known string")
