@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +91,7 @@ def _anchored_runs(data: np.ndarray, bounds: np.ndarray, width: int, rolling: _R
 
 def _run_lists(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     rolling = _Rolling()
-    for batch in slices(batches, "body", 2 << 20):
+    for batch in slices(batches, "body", 1 << 20):
         text, anchor, first, last, whole, recurs = _anchored_runs(*flat_bytes(batch.column("body")), width, rolling)
         ends = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32))
         runs = pa.StructArray.from_arrays(
@@ -103,7 +103,7 @@ def _run_lists(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 def _passages(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The bytes of each run of windows."""
-    for batch in slices(batches, "body", 4 << 20):
+    for batch in slices(batches, "body", 2 << 20):
         data, bounds = flat_bytes(batch.column("body"))
         runs = batch.column("runs")
         row = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(runs.offsets)))
@@ -171,14 +171,16 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
 
 
 def repeated_spans(texts: DataFrame, width: int, shard_bytes: int = SHARD_BYTES,
-                   shared_anchor_runs: int = SHARED_ANCHOR_RUNS) -> DataFrame:
+                   shared_anchor_runs: int = SHARED_ANCHOR_RUNS,
+                   prepare: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter) -> DataFrame:
     """``key, copies, spans`` of texts with bytes covered by a ``width``-byte string that also starts elsewhere.
 
     ``texts`` has ``key`` (binary, equal exactly for equal bodies), ``owner``
     (long, any id) and ``body`` (UTF-8 bytes or other bytes without 0xFF).
     ``copies`` counts the rows of a key; if it is over 1, all windows of the
     body repeat and ``spans`` may lack them. ``spans`` is an array of
-    ``start, end`` that may overlap.
+    ``start, end`` that may overlap. ``prepare`` may change the bodies of a
+    task's batches right before they are read.
 
     Equal bodies are merged first, and of equal runs of windows only one is
     looked at further. Windows are grouped by an anchor that equal
@@ -189,7 +191,7 @@ def repeated_spans(texts: DataFrame, width: int, shard_bytes: int = SHARD_BYTES,
     splits them over all tasks.
     """
     spark = texts.sparkSession
-    runs = texts.mapInArrow(lambda b: _run_lists(b, width),
+    runs = texts.mapInArrow(lambda b: _run_lists(prepare(b), width),
                             "key binary, owner long, runs array<struct<anchor:long,first:int,last:int,whole:long,recurs:boolean>>")
     unique = cut_lineage(runs.groupBy("key").agg(F.count("*").alias("copies"), F.min("owner").alias("owner"),
                                                  F.first("runs").alias("runs")))
@@ -209,7 +211,7 @@ def repeated_spans(texts: DataFrame, width: int, shard_bytes: int = SHARD_BYTES,
     bodies = attach(texts.withColumnRenamed("owner", "_owner"), wanted.withColumnRenamed("key", "_key"),
                     (F.col("key") == F.col("_key")) & F.col("_owner").eqNullSafe(F.col("owner")),
                     F.size("runs") * 16 + 40, "inner").select("key", "body", "runs")
-    passages = bodies.mapInArrow(lambda b: _passages(b, width), "key binary, anchor long, first int, passage binary")
+    passages = bodies.mapInArrow(lambda b: _passages(prepare(b), width), "key binary, anchor long, first int, passage binary")
     span_type = "key binary, start int, end int"
     if (hot or 0) > shared_anchor_runs:
         crowded = common.filter(F.col("met") > shared_anchor_runs).select("anchor").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +62,14 @@ def _words(data: np.ndarray, bounds: np.ndarray, known: dict[bytes, list[tuple[i
     return tokens[which], starts, np.r_[0, np.cumsum(counts[codes])][firsts]
 
 
-def _word_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each body as the tokens of its words."""
+def _word_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with each body as the tokens of its words."""
     known: dict[bytes, list[tuple[int, int]]] = {}
-    for batch in slices(batches, "body", 2 << 20):
+    for batch in slices(batches, "body", 1 << 20):
         tokens, _, firsts = _words(*flat_bytes(batch.column("body")), known)
         body = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
             None, pa.py_buffer((firsts * TOKEN_BYTES).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(tokens))])
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("owner"), body], ["key", "owner", "body"])
+        yield pa.RecordBatch.from_arrays([body if n == "body" else batch.column(n) for n in batch.schema.names], batch.schema.names)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int, by_words: bool) -> Iterator[pa.RecordBatch]:
@@ -123,9 +123,7 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_BYTES, columns: tuple[st
     texts = docs.select(*columns, F.col("doc_id").alias("_doc"), F.coalesce("text", F.lit("")).alias("_text"))
     keyed = texts.withColumn("_id", F.unhex(F.md5("_text")))
     bodies = keyed.select(F.col("_id").alias("key"), F.col("_doc").cast("long").alias("owner"), F.col("_text").cast("binary").alias("body"))
-    if by_words:
-        bodies = bodies.mapInArrow(_word_streams, "key binary, owner long, body binary")
-    marks = repeated_spans(bodies, width * TOKEN_BYTES if by_words else width, **limits)
+    marks = repeated_spans(bodies, width * TOKEN_BYTES if by_words else width, **limits, **({"prepare": _word_streams} if by_words else {}))
     marks = marks.select(F.col("key").alias("_id"), F.col("copies").alias("_copies"), F.col("spans").alias("_spans"))
     marked = attach(keyed, marks, "_id", F.coalesce(F.size("_spans"), F.lit(0)) * 8 + 40)
     fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in columns)
