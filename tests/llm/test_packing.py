@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from shufflelens.llm.bin_completion import pack_sizes
+from shufflelens.llm.bin_completion import fewest_bins, least_bins, pack_sizes
 from shufflelens.llm.packing import TOKENIZER_FILE, pack_documents, read_tokenizer
 
 
@@ -68,4 +68,21 @@ def test_bins_are_as_few_as_the_best_packing():
         slots = pack_sizes({s: items.count(s) for s in items}, 30)
         assert sorted(s.size for s in slots for _ in range(s.first, s.stop)) == sorted(items)
         extra += max((s.bin + s.stop - s.first for s in slots), default=0) - best(items, 30)
-    assert extra <= 3
+    assert extra == 0
+
+
+def test_a_wasteful_first_filling_can_need_fewer_bins():
+    """The best fit around 3072 is 614 + 409, which others need more; the least waste overall comes from 819."""
+    counts = {3072: 1000, 1638: 1000, 819: 1000, 614: 1000, 409: 1000, 1843: 3000}
+    slots = pack_sizes(counts, 4096)
+    assert sum(s.stop - s.first for s in slots) == 8000
+    assert max(s.bin + s.stop - s.first for s in slots) == 3000
+
+
+def test_no_packing_goes_below_the_bound():
+    rng = random.Random(11)
+    for _ in range(300):
+        items = [rng.randint(1, 30) for _ in range(rng.randint(1, 30))]
+        counts = {s: items.count(s) for s in items}
+        bound = least_bins(counts, 30)
+        assert -(-sum(items) // 30) <= bound <= sum(times for _, times in fewest_bins(counts, 30))
