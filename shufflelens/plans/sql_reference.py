@@ -786,7 +786,25 @@ silent AS (SELECT application, max(gap) AS gap, arg_min(at_ms, (-gap, at_ms)) AS
 SELECT state.application, s - r, CASE WHEN e > s THEN e - s END, CASE WHEN e > s THEN coalesce(busy.ms, 0) END, silent.gap, silent.since
 FROM state JOIN first USING (application) LEFT JOIN busy USING (application) LEFT JOIN silent USING (application)"""
 
+LOG_INDEX_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM log_lines WHERE container IS NOT NULL AND line IS NOT NULL),
+t AS (SELECT *, unnest(list_distinct(regexp_extract_all(line, '[A-Za-z0-9_\x{80}-\x{10FFFF}]+'))) AS term FROM d)
+SELECT term, application, container, log_file, count(*), min(line_no), max(line_no) FROM t GROUP BY ALL"""
+
+LINK_HISTORY_SQL = f"""
+WITH lines AS (SELECT * FROM (SELECT DISTINCT * FROM log_lines) WHERE contains(line, 'freed')), {RECORDS_CTE}, {_E2E_CTE},
+old AS ({LOAD_LEGACY_END_TO_END_SQL}),
+t AS (SELECT trim(src, {_WS}) AS src, trim(dest, {_WS}) AS dest, ts_ms, time_ms, 0 AS legacy FROM e2e
+      UNION ALL SELECT trim(src, {_WS}), trim(dest, {_WS}), ts_ms, time_ms, 1 FROM old),
+names AS (SELECT src AS name FROM t WHERE src IS NOT NULL UNION SELECT dest FROM t WHERE dest IS NOT NULL),
+{_resolve_cte("names")},
+hosts AS (SELECT n.name, coalesce(r.host, n.name) AS host FROM names n LEFT JOIN resolved r ON r.name = n.name)
+SELECT CAST(floor(ts_ms / 86400000) AS BIGINT) * 86400000, a.host, b.host, count(*), CAST(sum(legacy) AS BIGINT), avg(time_ms), max(time_ms)
+FROM t JOIN hosts a ON t.src = a.name JOIN hosts b ON t.dest = b.name WHERE ts_ms IS NOT NULL AND time_ms IS NOT NULL GROUP BY ALL"""
+
 REFERENCE_SQL.update({
+    "build_link_history": LINK_HISTORY_SQL,
+    "build_log_index": LOG_INDEX_SQL,
     "link_time_trend": LINK_TIME_TREND_SQL,
     "straggler_fetchers": STRAGGLER_FETCHERS_SQL,
     "unusual_containers": UNUSUAL_CONTAINERS_SQL,
