@@ -27,6 +27,9 @@ SIGNIFICANCE = 24.0
 # Words around a hit in which another one makes it count as abuse.
 CONTEXT_WORDS = 40
 
+# Words by which the marks of a quotation may stand apart from a hit inside it.
+QUOTED_WORDS = 40
+
 # Score from which a document counts as toxic.
 THRESHOLD = 0.3
 
@@ -39,18 +42,31 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
+def _in_quotation(at: np.ndarray, opens: np.ndarray, closes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether words ``at`` stand between a word that opens a quotation and one that closes it, in the same text.
+
+    The opening must be the last mark before, and both ends at most QUOTED_WORDS away.
+    """
+    opening = np.r_[-1, opens][np.searchsorted(opens, at, "right")]
+    closed_before = np.r_[-1, closes][np.searchsorted(closes, at)]
+    closing = np.r_[closes, np.iinfo(np.int64).max][np.searchsorted(closes, at)]
+    return ((opening >= np.maximum(begin, at - QUOTED_WORDS)) & (opening > closed_before)
+            & (closing < np.minimum(end, at + QUOTED_WORDS + 1)))
+
+
 def _features(column: pa.Array, automaton: Automaton) -> np.ndarray:
     """For each text: hits, misspelled ones, quoted ones, near another hit, distinct entries, and hits per word."""
     codes, firsts, pieces = chunk_codes(*flat_bytes(column))
     words = [w.strip().lower() for w in pieces.cast(pa.string()).to_pylist()]
     held, result = find_entries(automaton, words)
-    quoted = np.array([w[:1] in QUOTES and w[:1] != "" for w in words], bool)
+    opens, closes = (np.flatnonzero(np.array([mark != "" and mark in QUOTES for mark in marks], bool)[codes]) for marks in (
+        [w[:1] for w in words], [w.rstrip(".,;:!?)")[-1:] for w in words]))
     found = np.flatnonzero(held[codes])
     code = codes[found]
     hit = result[ragged((np.cumsum(held) - held)[code], held[code])]
     found = np.repeat(found, held[code])
     row = np.searchsorted(firsts, found, "right") - 1
-    wrong, quote = hit % 2 == 0, quoted[codes[found]]
+    wrong, quote = hit % 2 == 0, _in_quotation(found, opens, closes, firsts[row], firsts[row + 1])
     near = np.diff(found) <= CONTEXT_WORDS
     near &= np.diff(row) == 0
     near = np.r_[near, False] | np.r_[False, near] if len(found) else near

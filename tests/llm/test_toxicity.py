@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from shufflelens.llm.fuzzy_lexicon import Entry, build_automaton, find_entries, match_words
-from shufflelens.llm.toxicity import score_texts, train
+from shufflelens.llm.toxicity import _features, score_texts, train
 
 
 def distance(a, b):
@@ -80,3 +83,11 @@ def test_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
     assert all(0 <= r.score < 0.3 for r in score_texts(docs, train(empty)).collect())
+
+
+def test_insults_inside_longer_quotations():
+    automaton = build_automaton([Entry("blorf", False)])
+    texts = ['he said "you are a blorf, really" and left', "you are a blorf", 'a "fine" day, you blorf', 'the word "blorf" is rude', 'said "you blorf',
+             'then" comes', '"you', 'blorf" yes', '«a blorf» and a blorf']
+    quoted = [round(float(np.expm1(row[2]))) for row in _features(pa.array(texts), automaton)]
+    assert quoted == [1, 0, 0, 1, 0, 0, 0, 0, 1]
