@@ -311,10 +311,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     joined = connected_components(links, "a", "b").withColumnRenamed("vertex", "_vertex")
     reached = joined.join(least, F.col("_vertex") == F.col("vertex"))
-    named = reached.join(reached.groupBy("component").agg(F.min("least").alias("component_id")), "component").select(
+    # Most texts may be copies of one, or lie in one component: what they need to know goes to them where it can.
+    named = attach(reached, reached.groupBy("component").agg(F.min("least").alias("component_id")), "component", F.lit(16), "inner").select(
         "vertex", "component_id")
     classes = least.join(named, "vertex", "left").select("vertex", F.coalesce("component_id", "least").alias("component_id"))
-    return signed.filter("n > 0").join(classes, "vertex").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(
+    return attach(signed.filter("n > 0"), classes, "vertex", F.lit(16), "inner").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(
         signed.filter("n = 0").select("doc_id", "n", "doc_id"))
 
 
