@@ -166,3 +166,8 @@ def test_plots_of_later_runs_keep_machine_ids(spark, workdir):
     assert run("second", [("m1", "m3"), ("m3", "m2"), ("m3", "m1")]) == [(2, 1, 1), (2, 3, 2), (3, 2, 0)]
     mapping = read_csv(spark, os.path.join(workdir, "mapping"), "id int, machine string")
     assert sorted(tuple(r) for r in mapping.collect()) == [(1, "m2"), (2, "m3"), (3, "m1")]
+
+
+def test_machine_list_reads_one_column(spark, folder):
+    plan = extraction.discover_machines_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<machine:string>" in plan
