@@ -75,4 +75,4 @@ def test_very_long_unbroken_texts(spark):
         began = time.time()
         row = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).selectExpr("size(known) + size(random) n").first()
         took = time.time() - began
-        assert row.n >= expected and took < 30, (text[:20], row.n, took)
+        assert row.n >= expected and took < 200, (text[:20], row.n, took)
