@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shufflelens.operators.attribution import attempt_pairs, attempt_timings
 from shufflelens.operators.graph import connected_components
@@ -227,3 +228,12 @@ def test_deciles_of_a_hot_group_split_across_ranges(spark):
     for i in range(11):
         assert got[("hot", i)] == r2(hot, i)
         assert got[("cold", i)] == r2([3, 1, 2], i)
+
+
+def test_only_small_sides_are_broadcast(spark):
+    from shufflelens.operators.joins import bounded_broadcast
+    side = spark.createDataFrame([(i, "x" * 1000, None) for i in range(100)], "id int, `a.b` string, n string")
+    plans = [side.join(bounded_broadcast(side, limit).withColumnRenamed("id", "id2"), F.expr("id = id2"))._jdf.queryExecution().analyzed().toString()
+             for limit in (200_000, 100_000)]
+    assert ["ResolvedHint" in plan for plan in plans] == [True, False]
+    assert "ResolvedHint" in side.crossJoin(bounded_broadcast(side.limit(0)))._jdf.queryExecution().analyzed().toString()
