@@ -25,7 +25,7 @@ CAPACITY = 4096
 END_ID = 1
 
 # Encoded words that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 # Stands between words that are encoded together.
@@ -41,11 +41,11 @@ class _Words:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def add(self, words: list[str]) -> None:
-        """Encode new words, many in one call; no token spans the white space around a mark."""
+    def add(self, words: list[str]) -> pa.Array:
+        """Encode new words, many in one call, and return them in their order; no token spans the white space around a mark."""
         plain = [w for w in words if MARK not in w]
         marked = [w for w in words if MARK in w]
         joined = [f" {MARK} ".join([*plain[i:i + 1000], ""]) for i in range(0, len(plain), 1000)]
@@ -54,9 +54,11 @@ class _Words:
         marks = np.flatnonzero(ids == self.mark)
         rest = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for w in marked]
         sizes = np.r_[np.diff(np.r_[-1, marks]) - 1, np.array([len(r) for r in rest], np.int64)]
-        self.places.update(zip([*plain, *marked], range(len(self.places), len(self.places) + len(words)), strict=True))
+        added = pa.array([*plain, *marked], pa.string())
+        self.known = pa.concat_arrays([self.known, added])
         self.ids = np.concatenate([self.ids, ids[ids != self.mark], *rest])
         self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(sizes)]
+        return added
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in one array, and where each text begins.
@@ -67,11 +69,14 @@ class _Words:
         """
         data, bounds = flat_bytes(column)
         codes, firsts, pieces = chunk_codes(data if b"<|" in data.tobytes() else LOWER[data], bounds, b".,")
-        words = pc.ascii_ltrim_whitespace(pieces.cast(pa.string())).to_pylist()
-        if len(self.places) > REMEMBERED:
+        words = pc.ascii_ltrim_whitespace(pieces.cast(pa.string()))
+        if len(self.known) > REMEMBERED:
             self.clear()
-        self.add(list({w for w in words if w not in self.places}))
-        place = np.array([self.places[w] for w in words], np.int64)[codes]
+        # Arrow looks all words up at once and holds them in a fraction of the memory of a dictionary.
+        before, place = len(self.known), pc.index_in(words, value_set=self.known)
+        added = self.add(words.filter(pc.is_null(place)).unique().to_pylist())
+        place = pc.coalesce(place, pc.add(pc.index_in(words, value_set=added), before))
+        place = np.asarray(place).astype(np.int64)[codes]
         lengths = self.ends[place + 1] - self.ends[place]
         return self.ids[ragged(self.ends[place], lengths)], np.r_[0, np.cumsum(lengths)][firsts]
 
@@ -86,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words, met, task = _Words(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             ids, bounds = words.encode(batch.column("text"))
             ids = np.insert(ids, bounds[1:], END_ID)
             totals = np.diff(bounds) + 1
