@@ -27,16 +27,26 @@ LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = True
 
 
+# Blocks of this many bytes go back to the system as soon as they are freed, where the C library can do so.
+LARGE_BLOCK = 2 << 20
+
+
+def _c_function(name: str, *arguments: int) -> None:
+    function = getattr(ctypes.CDLL(None), name, None)
+    if function:
+        function(*arguments)
+
+
 def release_memory() -> None:
     """Give memory that finished batches left free back to the system: Python workers live on from stage to stage."""
     pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
+    _c_function("malloc_trim", 0)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Split batches so that ``column`` holds about ``max_bytes`` per slice; a longer text is a slice of its own."""
+    # -3 names the size from which memory is mapped block by block (M_MMAP_THRESHOLD).
+    _c_function("mallopt", -3, LARGE_BLOCK)
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         ends = np.cumsum(np.asarray(sizes, dtype=np.int64))

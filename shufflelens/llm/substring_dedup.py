@@ -74,7 +74,7 @@ def _word_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int, by_words: bool) -> Iterator[pa.RecordBatch]:
     known: dict[bytes, list[tuple[int, int]]] = {}
-    for batch in slices(batches, "_text", 16 << 20):
+    for batch in slices(batches, "_text", 4 << 20):
         data, bounds = flat_bytes(batch.column("_text"))
         copies, spans = batch.column("_copies").to_pylist(), batch.column("_spans").to_pylist()
         kept, removed, pieces = [], [], []

@@ -145,7 +145,7 @@ def train(labelled: DataFrame) -> Model:
     measured = known.filter(third == 0).select("toxic", "text").mapInArrow(
         lambda batches: (pa.RecordBatch.from_arrays(
             [b.column("toxic"), pa.array(list(_features(b.column("text"), automaton)), pa.list_(pa.float64()))], ["toxic", "features"])
-            for b in slices(batches, "text", 8 << 20)), "toxic int, features array<double>").collect()
+            for b in slices(batches, "text", 4 << 20)), "toxic int, features array<double>").collect()
     features = np.array([r.features for r in measured], float).reshape(len(measured), 6)
     return Model(entries, automaton, _fit(features, np.array([r.toxic for r in measured], float)))
 
@@ -170,7 +170,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, automaton, weights = pickle.loads(shared.value)
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             z = _features(batch.column("text"), automaton) @ weights[:-1] + weights[-1]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], [*names, "score"])
 
