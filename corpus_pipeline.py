@@ -21,7 +21,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not score as toxic, by a model from the folder's labels. Null and empty texts stay."""
     labels = read_table(spark, tables_dir, "labels").filter(~toxicity.held_out())
-    model = toxicity.train(toxicity.sample_labelled(docs, labels))
+    model = toxicity.train(toxicity.labelled_texts(docs, labels))
     return toxicity.score_texts(docs, model).filter(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
 
 

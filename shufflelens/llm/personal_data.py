@@ -17,9 +17,6 @@ from shufflelens.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Documents from which the field is estimated, about (a hash of the id picks them).
-TRAINING_ROWS = 20_000
-
 # Share of entities assumed to be written so that the fixed formats miss them, and the least probability of a found one.
 MISSED = 0.1
 CERTAIN = 0.9
@@ -196,7 +193,7 @@ def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
-    for batch in batches:
+    for batch in slices(batches, "text", 4 << 20):
         for text in batch.column("text").to_pylist():
             if text and (spans := known_spans(text)):
                 nodes = _nodes(text, spans)
@@ -208,11 +205,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [("what", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
 
 
-def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Field:
-    """A field from about ``rows`` documents, with the matches of the fixed formats as labels."""
-    share = int(1_000_000 * min(1.0, rows / max(1, docs.count())))
-    picked = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000)) < share).select("text")
-    counts = picked.mapInArrow(_count, "what string, a int, b int, n long").groupBy("what", "a", "b").agg(F.sum("n").alias("n"))
+def train(docs: DataFrame) -> Field:
+    """A field from all documents, with the matches of the fixed formats as labels."""
+    counts = docs.select("text").mapInArrow(_count, "what string, a int, b int, n long").groupBy("what", "a", "b").agg(F.sum("n").alias("n"))
     return make_field({(r.what, r.a, r.b): r.n for r in counts.collect()})
 
 

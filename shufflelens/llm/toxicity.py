@@ -12,12 +12,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shufflelens.llm.batches import chunk_codes, flat_bytes, ragged, slices
+from shufflelens.llm.batches import attach, chunk_codes, flat_bytes, ragged, slices
 from shufflelens.llm.fuzzy_lexicon import Automaton, Entry, build_automaton, find_entries
+from shufflelens.session import cut_lineage
 from shufflelens.tables import read_table
 
-# Labelled documents used for training, about (a hash of the id picks them if there are more).
-TRAINING_ROWS = 20_000
+# Numbers by which a text is judged.
+FEATURES = 6
 
 # Most lexicon entries, letters of the stems tried, and the least likelihood ratio statistic of an entry.
 ENTRIES = 200
@@ -114,26 +115,45 @@ def _learn_entries(texts: DataFrame) -> list[Entry]:
     return chosen
 
 
-def _fit(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression (bias last), by Newton steps with a small penalty.
+def _newton_sums(features: np.ndarray, toxic: np.ndarray, n: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What a Newton step adds up over texts: second derivatives beside first ones, ``n`` texts to a row."""
+    x = np.column_stack([features, np.ones(len(features))])
+    p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return np.column_stack([(x.T * (n * p * (1 - p))) @ x, x.T @ (n * (toxic - p))]).ravel()
+
 
-    Ten clean texts without hits are added, so without labels nothing is toxic.
+def _fit(measured: DataFrame) -> np.ndarray:
+    """Weights of a logistic regression (bias last) on ``toxic, features, n``, by Newton steps with a small penalty.
+
+    Tasks add up their own rows, so however many texts there are, only sums
+    leave them. Ten clean texts without hits are added, so without labels
+    nothing is toxic.
     """
-    features, toxic = np.r_[features, np.zeros((10, features.shape[1]))], np.r_[toxic, np.zeros(10)]
-    x = np.column_stack([features, np.ones(len(features))])
-    weights = np.zeros(x.shape[1])
-    penalty = np.r_[np.full(x.shape[1] - 1, 0.1), 1e-3]
+    weights = np.zeros(FEATURES + 1)
+    penalty = np.r_[np.full(FEATURES, 0.1), 1e-3]
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty), x.T @ (toxic - p) - penalty * weights)
-        weights += step
+        def add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(weights) * (len(weights) + 1))
+            for batch in batches:
+                toxic, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("toxic", "n"))
+                features = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(len(n), -1)
+                total += _newton_sums(features, toxic, n, weights)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "total"])
+
+        total = _newton_sums(np.zeros((1, FEATURES)), np.zeros(1), np.array([10]), weights)
+        for row in measured.mapInArrow(add_up, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).collect():
+            total[row.at] += row.total
+        total = total.reshape(len(weights), -1)
+        step = np.linalg.solve(total[:, :-1] + np.diag(penalty), total[:, -1] - penalty * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return weights
+    # Sums differ in their last digits with the order of their terms; rounded weights do not.
+    return weights.round(9)
 
 
 def train(labelled: DataFrame) -> Model:
-    """A model from ``doc_id, text, toxic`` (0 or 1; other rows are ignored), at most about TRAINING_ROWS of them.
+    """A model from ``doc_id, text, toxic`` (0 or 1; other rows are ignored), all of them.
 
     Two thirds of the rows give the lexicon, the others the weights, so words
     that mark toxic texts by chance get no weight.
@@ -145,17 +165,14 @@ def train(labelled: DataFrame) -> Model:
     measured = known.filter(third == 0).select("toxic", "text").mapInArrow(
         lambda batches: (pa.RecordBatch.from_arrays(
             [b.column("toxic"), pa.array(list(_features(b.column("text"), automaton)), pa.list_(pa.float64()))], ["toxic", "features"])
-            for b in slices(batches, "text", 4 << 20)), "toxic int, features array<double>").collect()
-    features = np.array([r.features for r in measured], float).reshape(len(measured), 6)
-    return Model(entries, automaton, _fit(features, np.array([r.toxic for r in measured], float)))
+            for b in slices(batches, "text", 4 << 20)), "toxic int, features array<double>")
+    return Model(entries, automaton, _fit(cut_lineage(measured.groupBy("toxic", "features").agg(F.count("*").alias("n")))))
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """``doc_id, text, toxic`` of about ``rows`` labelled documents, picked by a hash of their id."""
-    share = min(1.0, rows / max(1, labels.count()))
-    picked = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)).groupBy(
-        "doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, toxic`` of every labelled document; of several labels the greatest counts."""
+    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return attach(docs.select("doc_id", "text"), known, "doc_id", F.lit(16), "inner")
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -186,7 +203,7 @@ def held_out() -> Column:
 def train_on_tables(spark: SparkSession, tables_dir: str) -> Model:
     """A model from the labelled documents of a folder that are not held out."""
     labels = read_table(spark, tables_dir, "labels").filter(~held_out())
-    return train(sample_labelled(read_table(spark, tables_dir, "documents"), labels))
+    return train(labelled_texts(read_table(spark, tables_dir, "documents"), labels))
 
 
 def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

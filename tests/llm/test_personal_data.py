@@ -72,3 +72,11 @@ def test_odd_rows_and_masking(spark):
     assert masked.columns == docs.columns
     assert [r.text for r in masked.collect()] == ["mail [email] or [ip]", None, "", "nothing"]
     assert find_personal_data(docs.limit(0), train(docs.limit(0))).collect() == []
+
+
+def test_every_document_counts_for_the_field(spark):
+    """Each way to write a number stands in one document only; the numbers are made up for the test."""
+    numbers = [f"+{'1.' * dots}{'2' * (digits - dots)}" for digits in range(9, 16) for dots in range(1, 5)]
+    docs = spark.range(60_000).selectExpr("id doc_id", "'nothing' text").unionByName(
+        spark.createDataFrame([(60_000 + i, f"call {n}") for i, n in enumerate(numbers)], "doc_id long, text string"))
+    assert len(train(docs).shapes) == len(numbers)

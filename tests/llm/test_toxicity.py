@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shufflelens.llm.fuzzy_lexicon import Entry, build_automaton, find_entries, match_words
-from shufflelens.llm.toxicity import _features, score_texts, train
+from shufflelens.llm.toxicity import _features, score_texts, train, train_on_tables
 
 
 def distance(a, b):
@@ -91,3 +91,11 @@ def test_insults_inside_longer_quotations():
              'then" comes', '"you', 'blorf" yes', '«a blorf» and a blorf']
     quoted = [round(float(np.expm1(row[2]))) for row in _features(pa.array(texts), automaton)]
     assert quoted == [1, 0, 0, 1, 0, 0, 0, 0, 1]
+
+
+def test_every_labelled_text_counts(spark, workdir):
+    docs = spark.range(80_000).selectExpr("id doc_id", "cast(id % 2 as int) toxic", """concat('some words ', if(id % 2 = 1, 'grumpfel', 'fine'),
+        if(id % 1500 = 1, ' snorvak', '')) text""")
+    docs.select("doc_id", "text").write.parquet(f"{workdir}/documents.parquet")
+    docs.select("doc_id", "toxic").write.parquet(f"{workdir}/labels.parquet")
+    assert {e.letters[:4] for e in train_on_tables(spark, workdir).entries} == {"grum", "snor"}
