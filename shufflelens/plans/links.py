@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shufflelens.operators.extract import end_to_end_timings, fetch_requests, timed_links
-from shufflelens.operators.filters import dedupe_lines
+from shufflelens.operators.filters import dedupe_lines, once_per_row, with_row_id
 from shufflelens.operators.graph import connected_components
 from shufflelens.operators.hosts import rack_of, rack_table, resolve_hosts
 from shufflelens.operators.joins import bounded_broadcast
@@ -18,7 +18,8 @@ from shufflelens.tables import log_lines, read_table
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed transfers with known source and destination, repeats removed first."""
-    return timed_links(dedupe_lines(log_lines(spark, tables_dir)))
+    timed = timed_links(with_row_id(log_lines(spark, tables_dir)), keep=("row_id",))
+    return once_per_row(timed, *[c for c in timed.columns if c != "row_id"])
 
 
 def slowest_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +222,7 @@ def host_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     forms of one host are one profile. Shuffle times enter as mean log
     times, so a few huge transfers do not dominate.
     """
-    from shufflelens.plans.health import distinct_records
+    from shufflelens.plans.health import identified_records
     hosts = read_table(spark, tables_dir, "cluster_hosts")
 
     def resolved(df: DataFrame, col: str) -> DataFrame:
@@ -229,11 +230,12 @@ def host_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
             "name", F.coalesce("host", "name").alias("_host"), "rack")
         return df.join(bounded_broadcast(names), df[col] == names["name"], "left").drop("name")
 
-    rec = distinct_records(spark, tables_dir)
+    rec = once_per_row(identified_records(spark, tables_dir), "machine", "level",
+                       F.col("message").startswith("Failed to connect to ").alias("failed"))
     logs = rec.groupBy("machine").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("level") == "ERROR", 1)).alias("errors"),
         F.count(F.when(F.col("level") == "WARN", 1)).alias("warns"),
-        F.count(F.when((F.col("level") == "WARN") & F.col("message").startswith("Failed to connect to "), 1))
+        F.count(F.when((F.col("level") == "WARN") & F.col("failed"), 1))
         .alias("failures"))
     logs = resolved(logs, "machine").groupBy("_host").agg(
         F.first("rack", ignorenulls=True).alias("rack"), F.sum("lines").alias("lines"),

@@ -5,11 +5,12 @@ import re
 
 import pytest
 
-from shufflelens.plans import health
+from shufflelens.plans import health, links
 from shufflelens.streaming.sources import APP_REPORTS_STREAM_SCHEMA, LOG_LINES_STREAM_SCHEMA
 
 REPORTS = {
     "machine_error_rates": health.machine_error_rates_job,
+    "host_profile_clusters": links.host_profiles,
 }
 
 
