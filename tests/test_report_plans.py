@@ -5,12 +5,13 @@ import re
 
 import pytest
 
-from shufflelens.plans import health, links
+from shufflelens.plans import applications, health, links
 from shufflelens.streaming.sources import APP_REPORTS_STREAM_SCHEMA, LOG_LINES_STREAM_SCHEMA
 
 REPORTS = {
     "machine_error_rates": health.machine_error_rates_job,
     "host_profile_clusters": links.host_profiles,
+    "application_shuffle_report": applications.application_shuffle_report_job,
 }
 
 
