@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shufflelens.plans import applications, health, links
+from shufflelens.plans import applications, health, links, search
 from shufflelens.streaming.sources import APP_REPORTS_STREAM_SCHEMA, LOG_LINES_STREAM_SCHEMA
 
 REPORTS = {
@@ -13,6 +13,7 @@ REPORTS = {
     "host_profile_clusters": links.host_profiles,
     "application_shuffle_report": applications.application_shuffle_report_job,
     "first_error_per_container": health.first_error_per_container_job,
+    "approx_frequent_templates": search.approx_frequent_templates_job,
 }
 
 
