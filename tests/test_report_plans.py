@@ -17,6 +17,7 @@ REPORTS = {
     "fetch_failures_by_link": health.fetch_failures_by_link_job,
     "container_log_volume": health.container_log_volume_job,
     "container_lifecycle": health.container_lifecycle_job,
+    "log_level_counts": health.log_level_counts_job,
 }
 
 
@@ -37,6 +38,10 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+def test_copies_count_once(spark, tables):
+    assert [(r.level, r.lines) for r in health.log_level_counts_job(spark, tables).orderBy("level").collect()] == [(None, 2), ("ERROR", 2)]
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_text_stays_in_place(spark, tables, name):
     plan = REPORTS[name](spark, tables)._jdf.queryExecution().optimizedPlan().toString()
