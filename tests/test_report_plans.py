@@ -18,6 +18,7 @@ REPORTS = {
     "container_log_volume": health.container_log_volume_job,
     "container_lifecycle": health.container_lifecycle_job,
     "log_level_counts": health.log_level_counts_job,
+    "ingest_lag_report": health._lags,
 }
 
 
