@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from shufflelens.plans import applications, health, links, search
+from pyspark.sql import functions as F
+
+from shufflelens.plans import applications, extraction, health, links, search
 from shufflelens.streaming.sources import APP_REPORTS_STREAM_SCHEMA, LOG_LINES_STREAM_SCHEMA
 
 REPORTS = {
@@ -49,3 +51,22 @@ def test_copies_count_once(spark, tables):
 def test_text_stays_in_place(spark, tables, name):
     plan = REPORTS[name](spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[[^\]]*\bline#", plan)
+
+
+@pytest.fixture(scope="module")
+def many_lines(spark, tmp_path_factory):
+    """4,000 long lines made up for the test, all of one file; the first comes twice."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    at = F.lit("2014-09-25 18:05:00").cast("timestamp_ntz")
+    text = F.concat(F.sha2(F.col("id").cast("string"), 512), F.sha2((-F.col("id")).cast("string"), 512))
+    rows = spark.range(0, 4000, 1, 8).select(F.lit("app_1").alias("application"), F.lit("n1_1").alias("machine"), F.lit("c_1").alias("container"),
+                                             F.lit("syslog").alias("log_file"), F.col("id").alias("line_no"), text.alias("line"), at.alias("received_at"))
+    rows.unionByName(rows.filter("line_no = 0")).write.parquet(f"{folder}/log_lines.parquet")
+    return folder
+
+
+def test_only_possible_copies_are_compared_whole(spark, many_lines):
+    rows = extraction.dedupe_log_lines_job(spark, many_lines)
+    assert rows.count() == 4000 and rows.distinct().count() == 4000
+    for df in (rows,):
+        assert "LeftAnti" in df._jdf.queryExecution().optimizedPlan().toString()
