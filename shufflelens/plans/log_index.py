@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shufflelens.operators.filters import dedupe_lines
+from shufflelens.operators.filters import dedupe_in_place
 from shufflelens.tables import log_lines
 
 # A term: ASCII letters, digits, '_' and anything beyond ASCII, as long a run as there is.
@@ -48,7 +48,7 @@ def find_files(spark: SparkSession, index_dir: str, terms: Sequence[str]) -> Dat
 
 def build_log_index_job(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
     """The index of all logs; with ``index_dir`` stored there and read back."""
-    index = index_terms(dedupe_lines(log_lines(spark, tables_dir)))
+    index = index_terms(dedupe_in_place(log_lines(spark, tables_dir)))
     if index_dir is None:
         return index
     write_log_index(index, index_dir)

@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from shufflelens.plans import applications, extraction, health, links, search
+from shufflelens.plans import applications, extraction, health, links, log_index, search
 from shufflelens.streaming.sources import APP_REPORTS_STREAM_SCHEMA, LOG_LINES_STREAM_SCHEMA
 
 REPORTS = {
@@ -68,5 +68,5 @@ def many_lines(spark, tmp_path_factory):
 def test_only_possible_copies_are_compared_whole(spark, many_lines):
     rows = extraction.dedupe_log_lines_job(spark, many_lines)
     assert rows.count() == 4000 and rows.distinct().count() == 4000
-    for df in (rows,):
+    for df in (rows, log_index.build_log_index_job(spark, many_lines)):
         assert "LeftAnti" in df._jdf.queryExecution().optimizedPlan().toString()
