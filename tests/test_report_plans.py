@@ -68,5 +68,5 @@ def many_lines(spark, tmp_path_factory):
 def test_only_possible_copies_are_compared_whole(spark, many_lines):
     rows = extraction.dedupe_log_lines_job(spark, many_lines)
     assert rows.count() == 4000 and rows.distinct().count() == 4000
-    for df in (rows, log_index.build_log_index_job(spark, many_lines)):
+    for df in (rows, log_index.build_log_index_job(spark, many_lines), search.exception_events_job(spark, many_lines)):
         assert "LeftAnti" in df._jdf.queryExecution().optimizedPlan().toString()
