@@ -70,3 +70,9 @@ def test_only_possible_copies_are_compared_whole(spark, many_lines):
     assert rows.count() == 4000 and rows.distinct().count() == 4000
     for df in (rows, log_index.build_log_index_job(spark, many_lines), search.exception_events_job(spark, many_lines)):
         assert "LeftAnti" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tails_shuffle_last_lines_only(spark, many_lines):
+    tail = search.tail_container_logs_job(spark, many_lines, 3)
+    assert sorted(r.line_no for r in tail.collect()) == [3997, 3998, 3999]
+    assert "_least" in tail._jdf.queryExecution().analyzed().toString()
