@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shufflelens.plans import applications, extraction, health, links, log_index, search
+from shufflelens.sources.text_logs import read_text_logs
 from shufflelens.streaming.sources import APP_REPORTS_STREAM_SCHEMA, LOG_LINES_STREAM_SCHEMA
 
 REPORTS = {
@@ -76,3 +77,11 @@ def test_tails_shuffle_last_lines_only(spark, many_lines):
     tail = search.tail_container_logs_job(spark, many_lines, 3)
     assert sorted(r.line_no for r in tail.collect()) == [3997, 3998, 3999]
     assert "_least" in tail._jdf.queryExecution().analyzed().toString()
+
+
+def test_text_logs_are_numbered_in_place(spark, tmp_path):
+    (tmp_path / "a/m/c").mkdir(parents=True)
+    (tmp_path / "a/m/c/syslog").write_text("x\n\ny\n")
+    lines = read_text_logs(spark, str(tmp_path))
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [(1, "x"), (2, ""), (3, "y")]
+    assert "Window" not in re.sub(r"InMemoryRelation.*", "", lines._jdf.queryExecution().optimizedPlan().toString(), flags=re.S)
