@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from shufflelens.operators.attribution import attempt_pairs
 from shufflelens.plans import applications, extraction, health, links, log_index, search
 from shufflelens.sources.text_logs import read_text_logs
 from shufflelens.streaming.sources import APP_REPORTS_STREAM_SCHEMA, LOG_LINES_STREAM_SCHEMA
@@ -85,3 +86,12 @@ def test_text_logs_are_numbered_in_place(spark, tmp_path):
     lines = read_text_logs(spark, str(tmp_path))
     assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [(1, "x"), (2, ""), (3, "y")]
     assert "Window" not in re.sub(r"InMemoryRelation.*", "", lines._jdf.queryExecution().optimizedPlan().toString(), flags=re.S)
+
+
+def test_pairs_of_one_thread_span_many_tasks(spark):
+    fetched = spark.range(300).selectExpr("id AS ts_ms", "'Map_1' AS vertex", "'1' AS thread_id", "'n1' AS src", "id AS time_taken", "'r' AS rate", "id AS compressed_size")
+    asked = spark.range(200).selectExpr("'Map_1' AS vertex", "'1' AS thread_id", "'n1' AS src", "concat('n', id) AS dest")
+    pairs = attempt_pairs(fetched, asked, pairs_per_task=5000)
+    assert pairs.count() == pairs.distinct().count() == 60_000
+    sizes = [r[0] for r in pairs.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) > 4 and max(sizes) < 40_000
