@@ -67,9 +67,11 @@ def many_lines(spark, tmp_path_factory):
     return folder
 
 
-def test_only_possible_copies_are_compared_whole(spark, many_lines):
+def test_only_possible_copies_are_compared_whole(spark, many_lines, monkeypatch):
     rows = extraction.dedupe_log_lines_job(spark, many_lines)
     assert rows.count() == 4000 and rows.distinct().count() == 4000
+    # The events' own plan ends at a checkpoint; their input shows how copies are found.
+    monkeypatch.setattr(search, "exception_events", lambda records: records)
     for df in (rows, log_index.build_log_index_job(spark, many_lines), search.exception_events_job(spark, many_lines)):
         assert "LeftAnti" in df._jdf.queryExecution().optimizedPlan().toString()
 
