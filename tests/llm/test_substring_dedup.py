@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from shufflelens.llm.suffix_arrays import common_prefixes, suffix_array
 from shufflelens.llm.substring_dedup import remove_repeats, remove_repeats_job
 
 
@@ -56,3 +59,16 @@ def test_job_returns_every_document(spark, data_root):
     expected = brute_force([t.text for t in texts], 400)
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows}
     assert got == {t.doc_id: (*e[:3], hashlib.sha256(e[3]).hexdigest()) for t, e in zip(texts, expected, strict=True)}
+
+
+def test_suffix_arrays_take_little_memory():
+    rng = np.random.default_rng(3)
+    text = rng.integers(97, 123, 400_000, dtype=np.uint8)
+    text[300_000:300_500] = text[1000:1500]
+    tracemalloc.start()
+    suffixes = suffix_array(text, 401)
+    shared = common_prefixes(text, suffixes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(suffixes.tolist()) == list(range(len(text))) and shared.max() == 500
+    assert peak < 50 * len(text)
