@@ -55,6 +55,13 @@ def test_text_stays_in_place(spark, tables, name):
     assert not re.search(r"Aggregate \[[^\]]*\bline#", plan)
 
 
+def test_late_rows_are_told_apart_without_names(spark, tables):
+    """A row is held as numbers only: its id, its container's key and its lag."""
+    plan = health.late_containers_job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    by_row = re.findall(r"Aggregate \[(_h1#[^\]]*)\]", plan)
+    assert by_row and not any(re.search(r"\b(application|container|machine)#", keys) for keys in by_row)
+
+
 @pytest.fixture(scope="module")
 def many_lines(spark, tmp_path_factory):
     """4,000 long lines made up for the test, all of one file; the first comes twice."""
